@@ -1,0 +1,21 @@
+"""Join helpers that keep a broadcast behind an explicit size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived side may have to be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The side is cached and counted first, so the check costs one pass over
+    its (small) input and the join then reuses the cached rows.  Beyond the
+    bound the plain DataFrame is returned and Spark's adaptive execution
+    picks a shuffle join, splitting skewed partitions if needed.
+    """
+    cached = df.persist()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
