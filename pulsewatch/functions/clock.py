@@ -27,7 +27,7 @@ def parse_iso_instant(text, pattern: str = ISO_INSTANT_PATTERN) -> Column:
         return F.regexp_extract(t, pattern, i)
 
     fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = (part(6) + F.lit(".") + fraction).cast("decimal(8,6)")
+    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
     zone = F.when(part(8) == "Z", F.lit("UTC")).otherwise(part(8))
     instant = F.try_make_timestamp(
         part(1).cast("int"),

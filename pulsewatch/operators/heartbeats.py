@@ -11,8 +11,11 @@ from pulsewatch.schemas import POSITION
 
 
 def envelope_projection(beat_log: DataFrame) -> DataFrame:
-    """Keep sequence number and arrival time, and view the body as text."""
-    return beat_log.select("sequence_number", "enqueued_time", body_text("body").alias("body"))
+    """Keep sequence number and arrival time, and view the body as text.
+
+    Bytes that are not valid UTF-8 have each bad sequence replaced by U+FFFD.
+    """
+    return beat_log.select("sequence_number", "enqueued_time", F.make_valid_utf8(body_text("body")).alias("body"))
 
 
 def parse_heartbeats(beat_log: DataFrame, keep=("hub", "partition_id", "sequence_number")) -> DataFrame:

@@ -34,9 +34,9 @@ beats_txt AS (
 beats AS (
   SELECT *,
          CASE WHEN TRY(json_type(txt::JSON)) = 'OBJECT'
-              THEN json_extract_string(txt::JSON, '$.machine_name') END AS machine_name,
+              THEN TRY(json_extract_string(txt, '$.machine_name')) END AS machine_name,
          CASE WHEN TRY(json_type(txt::JSON)) = 'OBJECT'
-              THEN json_extract_string(txt::JSON, '$.machine_time') END AS machine_time
+              THEN TRY(json_extract_string(txt, '$.machine_time')) END AS machine_time
   FROM beats_txt
 ),
 valid AS (SELECT * FROM beats WHERE machine_name IS NOT NULL)

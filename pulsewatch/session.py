@@ -5,6 +5,7 @@ session.  Jobs that must cut lineage or keep streaming checkpoints put them
 under the shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,14 +31,18 @@ def build_session(master: str | None = None, app_name: str = "pulsewatch", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Raises when none is configured: a machine-local folder would not survive
-    the loss of an executor or the driver.
+    On a cluster this must be set (``spark.checkpoint.dir``): a machine-local
+    folder would not survive the loss of an executor or the driver.  Only a
+    session running in local mode, where driver and executors share one
+    machine, gets a fresh temporary folder when none is configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="pulsewatch-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB result of the same question."""
 
+import datetime
 import math
 
 import duckdb
@@ -19,7 +20,7 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -39,7 +40,7 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64().astype("datetime64[us]").astype(np.int64).item()
-    if hasattr(v, "isoformat") and hasattr(v, "year") and hasattr(v, "hour"):
+    if isinstance(v, (datetime.date, datetime.datetime)):
         return _norm_value(pd.Timestamp(v))
     return v
 
