@@ -10,6 +10,8 @@ ISO_INSTANT_PATTERN = (
 )
 # The same, accepting a fraction of any length.
 ISO_INSTANT_ANY_FRACTION_PATTERN = ISO_INSTANT_PATTERN.replace("{1,9}", "+")
+# Datetime format of zoned ISO text with an optional fraction of up to nine digits.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 # Epoch milliseconds written as plain decimal digits.
 EPOCH_MILLIS_PATTERN = r"^[0-9]+$"
 # Largest epoch-milliseconds value a microsecond timestamp can hold.
@@ -19,26 +21,15 @@ MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 def parse_iso_instant(text, pattern: str = ISO_INSTANT_PATTERN) -> Column:
     """The UTC instant of zoned ISO text, fraction cut (not rounded) to micros.
 
-    NULL when the text does not match ``pattern`` or names an impossible date.
+    NULL when the text does not match ``pattern`` or names an impossible
+    date.  The pattern check is one regular expression; the parse itself is
+    Spark's datetime parser, which truncates fractions beyond microseconds.
     """
     t = _c(text)
-
-    def part(i):
-        return F.regexp_extract(t, pattern, i)
-
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.when(part(8) == "Z", F.lit("UTC")).otherwise(part(8))
-    instant = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone,
-    )
-    return F.when(t.rlike(pattern), instant)
+    if pattern != ISO_INSTANT_PATTERN:
+        # Longer fractions than the parser reads: keep the first nine digits.
+        t = F.regexp_replace(t, r"(\.[0-9]{9})[0-9]+", "$1")
+    return F.when(_c(text).rlike(pattern), F.try_to_timestamp(t, F.lit(ISO_INSTANT_FORMAT)))
 
 
 def parse_sender_time(text) -> Column:

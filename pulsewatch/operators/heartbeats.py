@@ -25,23 +25,16 @@ def parse_heartbeats(beat_log: DataFrame, keep=("hub", "partition_id", "sequence
     the parsed ``machine_name`` and ``machine_time``; unreadable bodies give
     NULLs rather than errors.
     """
-    parsed = beat_log.select(
-        *keep, F.col("enqueued_time").alias("event_time"), heartbeat_struct("body").alias("_hb")
-    )
-    return parsed.select(
-        *keep,
-        "event_time",
-        F.col("_hb.machine_name").alias("machine_name"),
-        F.col("_hb.machine_time").alias("machine_time"),
-    )
+    return beat_log.select(*keep, F.col("enqueued_time").alias("event_time"), F.inline(F.array(heartbeat_struct("body"))))
 
 
 def with_heartbeat(beat_log: DataFrame) -> DataFrame:
-    """All envelope columns plus the parsed ``machine_name`` and ``machine_time``."""
-    hb = heartbeat_struct("body")
-    return beat_log.select(
-        "*", hb.getField("machine_name").alias("machine_name"), hb.getField("machine_time").alias("machine_time")
-    )
+    """All envelope columns plus the parsed ``machine_name`` and ``machine_time``.
+
+    The body is parsed in a generator so that a later filter on the machine
+    name is not pushed below it, which would parse every body twice.
+    """
+    return beat_log.select("*", F.inline(F.array(heartbeat_struct("body"))))
 
 
 def valid_beats(beat_log: DataFrame, *extra: str) -> DataFrame:

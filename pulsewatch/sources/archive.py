@@ -26,7 +26,21 @@ def _check_schema(df: DataFrame, expected, path: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     df = spark.read.format(fmt).schema(schema).load(path)
-    return _check_schema(df, schema, path)
+    return spread(_check_schema(df, schema, path))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A log of a few large files (or one file with one row group) is read by
+    one task, and parsing its bodies would run on one core.  Such an input
+    is redistributed round-robin first.  A large archive already arrives in
+    many splits and is returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_beat_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
