@@ -18,6 +18,18 @@ def envelope_projection(beat_log: DataFrame) -> DataFrame:
     return beat_log.select("sequence_number", "enqueued_time", F.make_valid_utf8(body_text("body")).alias("body"))
 
 
+def envelope_text(beat_log: DataFrame) -> DataFrame:
+    """All envelope columns with the body viewed as text (bad UTF-8 sequences replaced)."""
+    return beat_log.select(
+        "hub",
+        "partition_id",
+        "sequence_number",
+        "enqueued_time",
+        "landed_at",
+        F.make_valid_utf8(body_text("body")).alias("body"),
+    )
+
+
 def parse_heartbeats(beat_log: DataFrame, keep=("hub", "partition_id", "sequence_number")) -> DataFrame:
     """Parse each body against the fixed heartbeat schema.
 

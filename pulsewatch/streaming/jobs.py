@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsewatch.schemas import BEAT_LOG_SCHEMA
+from pulsewatch.operators.feed import decode_statuses
+from pulsewatch.operators.heartbeats import envelope_text
+from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
-from pulsewatch.streaming.sinks import status_log_writer
+from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer
 from pulsewatch.streaming.trackers import heartbeat_stream, track_by_event_time, track_by_watermark
+from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
 
 def _start(stream: DataFrame, writer, checkpoint: str, name: str, output_mode: str, bounded: bool) -> StreamingQuery:
@@ -58,3 +61,62 @@ def start_event_tracker(
     beats = heartbeat_stream(envelopes, delay_seconds, drop_invalid=True)
     changes = track_by_event_time(beats, timeout_seconds, output_mode="append")
     return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", bounded)
+
+
+def start_beat_counts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    delay_seconds: int = 30,
+    window: str = "1 minute",
+    files_per_batch: int | None = 1,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Count beats per machine and closed window into ``output`` (one folder per batch)."""
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    counts = beat_counts(envelopes, delay_seconds, window)
+    return _start(counts, batch_folder_writer(output), checkpoint, "beat_counts", "append", bounded)
+
+
+def start_dedup(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    delay_seconds: int = 30,
+    files_per_batch: int | None = 1,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Copy heartbeat envelopes to ``output`` without redelivered copies."""
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    unique = dedup_envelopes(envelopes, delay_seconds)
+    return _start(unique, batch_folder_writer(output), checkpoint, "beat_dedup", "append", bounded)
+
+
+def start_envelope_copy(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Read heartbeat envelopes as a stream with the fixed schema; write them with the body as text."""
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    return _start(envelope_text(envelopes), batch_folder_writer(output), checkpoint, "envelope_copy", "append",
+                  bounded)
+
+
+def start_status_decoder(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Decode status messages as they arrive and append the typed rows to ``output``."""
+    messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    return _start(decode_statuses(messages), batch_folder_writer(output), checkpoint, "status_decoder", "append",
+                  bounded)
