@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
+from pulsewatch.functions.labels import severity, status_line
+from pulsewatch.functions.payload import heartbeat_struct
 from pulsewatch.operators.feed import decode_statuses
+from pulsewatch.operators.joins import broadcast_if_small
+from pulsewatch.schemas import STATUSES
+from pulsewatch.sources.archive import read_status_log
 from pulsewatch.operators.heartbeats import envelope_text
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
 from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer
 from pulsewatch.streaming.trackers import heartbeat_stream, track_by_event_time, track_by_watermark
+from pulsewatch.streaming.upserts import upsert_writer
 from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
 
@@ -120,3 +128,133 @@ def start_status_decoder(
     messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     return _start(decode_statuses(messages), batch_folder_writer(output), checkpoint, "status_decoder", "append",
                   bounded)
+
+
+def start_latest_heartbeat_upsert(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    delay_seconds: int = 30,
+    files_per_batch: int | None = 1,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Keep a table of each machine's latest heartbeat current from the heartbeat stream.
+
+    Late messages (older than the watermark) and redelivered copies are
+    dropped first; each batch is then folded into the table, newest beat
+    (arrival time, then hub, partition, sequence number) winning.
+    """
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    unique = dedup_envelopes(envelopes, delay_seconds)
+    beats = unique.select(
+        heartbeat_struct("body").getField("machine_name").alias("machine_name"),
+        F.col("enqueued_time").alias("event_time"),
+        "hub",
+        "partition_id",
+        "sequence_number",
+    ).where(F.col("machine_name").isNotNull())
+    writer = upsert_writer(table, "machine_name", ["event_time", "hub", "partition_id", "sequence_number"])
+    return _start(beats, writer, checkpoint, "latest_heartbeat_upsert", "append", bounded)
+
+
+def start_current_status_upsert(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Keep a table of each machine's current status current from the status feed.
+
+    Only complete changes with one of the three statuses count.  The newest
+    change wins (change time, then arrival, hub, partition, sequence number),
+    whatever order the changes arrive in.
+    """
+    messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    changes = decode_statuses(messages).where(
+        F.col("machine_name").isNotNull()
+        & F.col("last_status_change_time").isNotNull()
+        & F.col("status").isin(*STATUSES)
+    )
+    rows = changes.select(
+        "machine_name", "status", "last_status_change_time", "hub", "partition_id", "sequence_number", "enqueued_time"
+    )
+    writer = upsert_writer(
+        table, "machine_name", ["last_status_change_time", "enqueued_time", "hub", "partition_id", "sequence_number"]
+    )
+    return _start(rows, writer, checkpoint, "current_status_upsert", "append", bounded)
+
+
+def status_reader_writer(log_path: str, output: str, high_water_partition: str = "0"):
+    """A ``foreachBatch`` function printing decoded changes as lines with their log position.
+
+    The high-water mark beside each line is looked up when the batch is
+    printed: the last sequence number of the hub's partition
+    ``high_water_partition`` in the log as it is then.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = read_status_log(spark, log_path)
+        marks = (
+            log.where(F.col("partition_id") == high_water_partition)
+            .groupBy("hub")
+            .agg(F.max("sequence_number").alias("high_water"))
+        )
+        lines = batch.withColumn("severity", severity("status")).join(broadcast_if_small(marks), "hub", "left")
+        out = lines.select(
+            "hub", "partition_id", "sequence_number", "machine_name", "status", "last_status_change_time",
+            "severity", "high_water",
+            status_line("sequence_number", "high_water", "machine_name", "status", "last_status_change_time")
+            .alias("line"),
+        )
+        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={int(batch_id)}")
+
+    return write
+
+
+def start_status_reader(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """The status feed consumer: decode each message, colour it and print one line per change."""
+    messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    return _start(decode_statuses(messages), status_reader_writer(source, output), checkpoint, "status_reader",
+                  "append", bounded)
+
+
+def start_tail_reader(
+    spark: SparkSession,
+    source: str,
+    marks: DataFrame,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Read the heartbeat log after saved start positions, skipping the backlog.
+
+    The marks are saved beside the checkpoint at the first start and read
+    from there on every restart; after a restart the stream continues from
+    its checkpoint, so the marks only ever trim the first backlog.
+    """
+    saved = f"{checkpoint.rstrip('/')}-start-marks"
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(saved)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(saved, "_SUCCESS")):
+        marks.select("hub", "partition_id", "sequence_number").write.mode("overwrite").parquet(saved)
+    kept_marks = spark.read.parquet(saved).select(
+        "hub", "partition_id", F.col("sequence_number").alias("_mark")
+    )
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    joined = envelopes.join(broadcast_if_small(kept_marks), ["hub", "partition_id"], "left")
+    new = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark"))).select(
+        "hub", "partition_id", "sequence_number", "enqueued_time", "body", "landed_at"
+    )
+    return _start(new, batch_folder_writer(output), checkpoint, "tail_reader", "append", bounded)
