@@ -9,7 +9,8 @@ from pulsewatch.functions.labels import severity, status_line
 from pulsewatch.functions.payload import heartbeat_struct
 from pulsewatch.operators.feed import decode_statuses
 from pulsewatch.operators.joins import broadcast_if_small
-from pulsewatch.schemas import STATUSES
+from pulsewatch.schemas import BROKER_RECORD_SCHEMA, STATUSES
+from pulsewatch.sources.broker import envelopes_from_records, records_from_changes
 from pulsewatch.sources.archive import read_status_log
 from pulsewatch.operators.heartbeats import envelope_text
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
@@ -258,3 +259,92 @@ def start_tail_reader(
         "hub", "partition_id", "sequence_number", "enqueued_time", "body", "landed_at"
     )
     return _start(new, batch_folder_writer(output), checkpoint, "tail_reader", "append", bounded)
+
+
+def start_broker_scan(
+    spark: SparkSession,
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Map a stream of broker records onto heartbeat envelopes and append them to ``output``.
+
+    ``records`` is a streaming DataFrame in the broker layout, from
+    ``sources.broker.read_broker_stream`` or a folder of exported records.
+    """
+    return _start(envelopes_from_records(records), batch_folder_writer(output), checkpoint, "broker_scan", "append",
+                  bounded)
+
+
+def broker_record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of exported broker records read as a stream with the broker record schema."""
+    return stream_log(spark, folder, BROKER_RECORD_SCHEMA, max_files_per_trigger=files_per_batch)
+
+
+def broker_writer(output: str, topic: str):
+    """A ``foreachBatch`` function publishing each batch's changes as broker records.
+
+    Records of a batch land in that batch's own folder and a replayed batch
+    replaces them, so every change is delivered exactly once.  With a live
+    broker, the same records go to ``format("kafka")``; keys let consumers
+    drop the redeliveries a broker can produce.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records_from_changes(batch, topic).write.mode("overwrite").parquet(
+            f"{output.rstrip('/')}/batch_id={int(batch_id)}"
+        )
+
+    return write
+
+
+def start_tracker_to_broker(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    topic: str = "state",
+    delay_seconds: int = 30,
+    grace_ms: int = 1000,
+    files_per_batch: int | None = 1,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """The watermark-clock tracker in update mode, publishing its changes as broker records."""
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    beats = heartbeat_stream(envelopes, delay_seconds, drop_invalid=False)
+    changes = track_by_watermark(beats, grace_ms, output_mode="update")
+    return _start(changes, broker_writer(output, topic), checkpoint, "tracker_to_broker", "update", bounded)
+
+
+def start_live_tail(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """The status feed consumer attached to the live end of the log.
+
+    The log's current last positions are saved beside the checkpoint at the
+    first start; only messages after them are printed, and a restart goes on
+    from the checkpoint.
+    """
+    from pulsewatch.operators.feed import feed_high_water_marks
+
+    saved = f"{checkpoint.rstrip('/')}-start-marks"
+    jvm = spark.sparkContext._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path(saved)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(saved, "_SUCCESS")):
+        marks = feed_high_water_marks(read_status_log(spark, source))
+        marks.select("hub", "partition_id", F.col("last_sequence_number").alias("_mark")).write.mode(
+            "overwrite"
+        ).parquet(saved)
+    kept = spark.read.parquet(saved)
+    messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    joined = messages.join(broadcast_if_small(kept), ["hub", "partition_id"], "left")
+    fresh = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark"))).drop("_mark")
+    return _start(decode_statuses(fresh), status_reader_writer(source, output), checkpoint, "live_tail", "append",
+                  bounded)
