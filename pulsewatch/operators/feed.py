@@ -1,5 +1,6 @@
 """The status feed: decoding published changes and checking, timing and folding them."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +124,7 @@ def sequence_violations(changes: DataFrame) -> DataFrame:
 
 def status_durations(changes: DataFrame) -> DataFrame:
     """Time each machine spent in each published status; the last change lasts until the feed's end."""
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     end = changes.agg(F.max("last_status_change_time")).scalar()
     nxt = F.lead("last_status_change_time").over(_feed_order())
     timed = changes.select("machine_name", "status", "last_status_change_time", nxt.alias("until"))

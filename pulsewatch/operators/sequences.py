@@ -31,11 +31,16 @@ def neighbour_pairs(
     w = Window.partitionBy(*keys, "bucket").orderBy("v")
     ordered = d.withColumn("prev", F.lag("v").over(w))
     inside = ordered.where(F.col("prev").isNotNull() & (F.col("prev") < F.col("v"))).select(*keys, "prev", "v")
-    summaries = ordered.groupBy(*keys, "bucket").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # The summaries read the window's output too, so both branches share one
+    # shuffle (Spark reuses the exchange) and the input is scanned once.
+    summaries = ordered.groupBy(*keys, "bucket").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("prev").alias("_inner")
+    )
     w2 = Window.partitionBy(*keys).orderBy("bucket")
     across = (
-        summaries.select(*keys, F.lag("hi").over(w2).alias("prev"), F.col("lo").alias("v"))
-        .where(F.col("prev").isNotNull())
+        summaries.select(*keys, F.lag("hi").over(w2).alias("prev"), F.col("lo").alias("v"), "_inner")
+        .where(F.col("prev").isNotNull() & (F.col("_inner") >= 0))
+        .drop("_inner")
     )
     return inside.unionByName(across).withColumnRenamed("v", value)
 
@@ -53,3 +58,24 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, numerator: int, d
     cum = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
     reached = cum.where(F.col("cum") * F.lit(denominator) >= F.col("n") * F.lit(numerator))
     return reached.groupBy(*keys).agg(F.min(value).alias("quantile"))
+
+
+def distribution_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact count, min, max, mean and lower median of ``value`` per key, in one pass.
+
+    Values are counted per distinct value first (a hash aggregate, combined
+    map-side), and one ordered pass over each key's distinct values gives
+    the running count for the median.  Columns: ``*keys, n, min, max, mean,
+    median``.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("c"))
+    w_all = Window.partitionBy(*keys)
+    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
+    return cum.groupBy(*keys).agg(
+        F.sum("c").alias("n"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        (F.sum(F.col(value) * F.col("c")) / F.sum("c")).alias("mean"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col(value))).alias("median"),
+    )

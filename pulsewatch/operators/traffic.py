@@ -1,12 +1,13 @@
 """Who sends what: per-machine volume, spread, gaps, clock skew and approximate fleet counts."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.clock import parse_sender_time
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, seconds_between, utc_hour
 from pulsewatch.operators.heartbeats import with_heartbeat
-from pulsewatch.operators.sequences import lower_quantile, neighbour_pairs
+from pulsewatch.operators.sequences import distribution_stats, neighbour_pairs
 from pulsewatch.schemas import POSITION
 
 # Width of the time ranges used to order a machine's beats without one task per machine.
@@ -47,8 +48,13 @@ def machine_directory(beat_log: DataFrame) -> DataFrame:
 
 
 def beat_counts(beat_log: DataFrame) -> DataFrame:
-    """Distinct valid positions per machine: machine_name, beats."""
-    return valid_positions(beat_log).groupBy("machine_name").agg(F.count("*").alias("beats"))
+    """Distinct valid positions per machine: machine_name, beats.
+
+    One row per machine; kept (memory, then disk) because the share of each
+    machine needs the total over the same counts.
+    """
+    counts = valid_positions(beat_log).groupBy("machine_name").agg(F.count("*").alias("beats"))
+    return counts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def hot_machines(beat_log: DataFrame, k: int = 10) -> DataFrame:
@@ -154,15 +160,15 @@ def beat_gaps(beat_log: DataFrame) -> DataFrame:
 
 def gap_stats(beat_log: DataFrame) -> DataFrame:
     """Exact gap statistics per machine: count, min, max, mean and lower median."""
-    gaps = beat_gaps(beat_log)
-    stats = gaps.groupBy("machine_name").agg(
-        F.count("*").alias("gaps"),
-        F.min("gap").alias("min_gap"),
-        F.max("gap").alias("max_gap"),
-        F.avg("gap").alias("mean_gap"),
+    stats = distribution_stats(beat_gaps(beat_log), ["machine_name"], "gap")
+    return stats.select(
+        "machine_name",
+        F.col("n").alias("gaps"),
+        F.col("min").alias("min_gap"),
+        F.col("max").alias("max_gap"),
+        F.col("mean").alias("mean_gap"),
+        F.col("median").alias("median_gap"),
     )
-    median = lower_quantile(gaps, ["machine_name"], "gap", 1, 2).withColumnRenamed("quantile", "median_gap")
-    return stats.join(median, "machine_name")
 
 
 def interval_estimate(beat_log: DataFrame) -> DataFrame:
@@ -203,16 +209,15 @@ def clock_skews(beat_log: DataFrame) -> DataFrame:
 
 def clock_skew_stats(beat_log: DataFrame, drift_seconds: float = 60.0) -> DataFrame:
     """Exact skew statistics per machine and whether its clock drifts."""
-    skews = clock_skews(beat_log)
-    stats = skews.groupBy("machine_name").agg(
-        F.count("*").alias("samples"),
-        F.min("skew").alias("min_skew"),
-        F.max("skew").alias("max_skew"),
-        F.avg("skew").alias("mean_skew"),
-    )
-    median = lower_quantile(skews, ["machine_name"], "skew", 1, 2).withColumnRenamed("quantile", "median_skew")
-    return stats.join(median, "machine_name").withColumn(
-        "drifting", F.abs(F.col("median_skew")) > F.lit(drift_seconds)
+    stats = distribution_stats(clock_skews(beat_log), ["machine_name"], "skew")
+    return stats.select(
+        "machine_name",
+        F.col("n").alias("samples"),
+        F.col("min").alias("min_skew"),
+        F.col("max").alias("max_skew"),
+        F.col("mean").alias("mean_skew"),
+        F.col("median").alias("median_skew"),
+        (F.abs(F.col("median")) > F.lit(drift_seconds)).alias("drifting"),
     )
 
 
