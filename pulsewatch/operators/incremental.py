@@ -16,13 +16,13 @@ kept as versions, one per increment, so rerunning an increment replaces its
 own version and leaves the result unchanged.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.heartbeats import valid_beats
-from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.streaming.upserts import read_table
 
 VERSION = "snapshot="
@@ -54,6 +54,7 @@ def merge_increment(
     root = root.rstrip("/")
     width = int(round(timeout_seconds * MICROS_PER_SECOND))
     new_beats = valid_beats(increment).select("machine_name", "event_time").distinct()
+    new_beats = new_beats.persist(StorageLevel.MEMORY_AND_DISK)
 
     stored = _read_increments(spark, f"{root}/beats", before=version)
     last = read_table(spark, f"{root}/last_beats", before=version)
@@ -63,18 +64,17 @@ def merge_increment(
     old_as_of = None if last is None else last.agg(F.max("last_beat")).first()[0]
     candidates = [t for t in (inc_latest, old_as_of) if t is not None]
     if not candidates:
+        new_beats.unpersist()
         raise ValueError("no valid beats yet")
     new_as_of = max(candidates)
 
-    beats = new_beats if stored is None else stored.unionByName(new_beats)
-
     touched = new_beats.select("machine_name").distinct()
-    if last is not None and old_as_of is not None:
+    if last is not None:
         deadline = F.timestamp_micros(micros("last_beat") + F.lit(width))
         closing = last.where((deadline >= F.lit(old_as_of)) & (deadline < F.lit(new_as_of))).select("machine_name")
         touched = touched.unionByName(closing).distinct()
-    touched = broadcast_if_small(touched)
 
+    beats = new_beats if stored is None else stored.unionByName(new_beats)
     redo = beats.join(touched, "machine_name", "left_semi")
     changes = R.status_changes(redo, timeout_seconds, as_of=F.lit(new_as_of))
     kept = None if history is None else history.join(touched, "machine_name", "left_anti")
@@ -87,4 +87,5 @@ def merge_increment(
     _write(new_beats, f"{root}/beats", version)
     _write(latest, f"{root}/last_beats", version)
     _write(merged, f"{root}/history", version)
+    new_beats.unpersist()
     return read_table(spark, f"{root}/history")
