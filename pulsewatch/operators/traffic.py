@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.clock import parse_sender_time
-from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, seconds_between, utc_hour
+from pulsewatch.functions.timeutil import MICROS_PER_SECOND, floor_time, micros, seconds_between, utc_hour
 from pulsewatch.operators.heartbeats import with_heartbeat
 from pulsewatch.operators.sequences import distribution_stats, neighbour_pairs
 from pulsewatch.schemas import POSITION
@@ -84,16 +84,41 @@ def distinct_machines_per_hub_hour(beat_log: DataFrame) -> DataFrame:
     )
 
 
-def live_machines_sliding(beat_log: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Distinct machines and beats in each sliding window."""
-    parsed = with_heartbeat(beat_log).where(F.col("machine_name").isNotNull())
-    win = F.window("enqueued_time", length, slide)
-    per = parsed.groupBy(win.alias("w")).agg(
-        F.countDistinct("machine_name").alias("machines"),
-        F.countDistinct(*POSITION).alias("beats"),
+def live_machines_sliding(beat_log: DataFrame, length_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
+    """Distinct machines and beats in each window of ``length_minutes``, sliding by ``slide_minutes``.
+
+    Beats are counted once per minute slot (positions are additive), and
+    machines are first reduced to distinct (machine, slot) pairs; only those
+    pairs, not every beat, are copied into the windows that contain them.
+    """
+    if length_minutes % slide_minutes:
+        raise ValueError("window length must be a multiple of the slide")
+    slide = slide_minutes * 60
+    steps = length_minutes // slide_minutes
+    beats = valid_positions(beat_log).select("machine_name", floor_time("enqueued_time", slide).alias("slot"))
+
+    def windows_of(slot):
+        back = F.expr(f"INTERVAL {(steps - 1) * slide} SECONDS")
+        return F.explode(F.sequence(slot - back, slot, F.expr(f"INTERVAL {slide} SECONDS")))
+
+    per_slot = beats.groupBy("slot").agg(F.count("*").alias("n"))
+    beat_windows = (
+        per_slot.select(windows_of(F.col("slot")).alias("window_start"), "n")
+        .groupBy("window_start")
+        .agg(F.sum("n").alias("beats"))
+    )
+    pairs = beats.select("machine_name", "slot").distinct()
+    machine_windows = (
+        pairs.select("machine_name", windows_of(F.col("slot")).alias("window_start"))
+        .groupBy("window_start")
+        .agg(F.countDistinct("machine_name").alias("machines"))
     )
-    return per.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "machines", "beats"
+    joined = machine_windows.join(beat_windows, "window_start")
+    return joined.select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {length_minutes * 60} SECONDS")).alias("window_end"),
+        "machines",
+        "beats",
     )
 
 
