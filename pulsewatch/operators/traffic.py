@@ -36,13 +36,23 @@ def latest_heartbeat(beat_log: DataFrame) -> DataFrame:
 
 
 def machine_directory(beat_log: DataFrame) -> DataFrame:
-    """One row per machine ever heard from: first and last beat, volume and spread."""
+    """One row per machine ever heard from: first and last beat, volume and spread.
+
+    Positions are deduplicated once, then counted per (machine, partition)
+    and rolled up per machine, so only the hub count needs a distinct
+    aggregate, over one row per partition of each machine.
+    """
     beats = valid_positions(beat_log)
-    return beats.groupBy("machine_name").agg(
+    per_partition = beats.groupBy("machine_name", "hub", "partition_id").agg(
         F.min("enqueued_time").alias("first_seen"),
         F.max("enqueued_time").alias("last_seen"),
         F.count("*").alias("beats"),
-        F.countDistinct("hub", "partition_id").alias("partitions"),
+    )
+    return per_partition.groupBy("machine_name").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("beats").alias("beats"),
+        F.count("*").alias("partitions"),
         F.countDistinct("hub").alias("hubs"),
     )
 
@@ -122,40 +132,43 @@ def live_machines_sliding(beat_log: DataFrame, length_minutes: int = 5, slide_mi
     )
 
 
+def _positions(beat_log: DataFrame) -> DataFrame:
+    """One row per log position with its copies, parsed machine name and hour (copies are identical)."""
+    parsed = with_heartbeat(beat_log)
+    return parsed.groupBy(*POSITION).agg(
+        F.count("*").alias("copies"),
+        F.first("machine_name").alias("machine_name"),
+        F.first("enqueued_time").alias("enqueued_time"),
+    )
+
+
 def beats_per_hub_hour(beat_log: DataFrame) -> DataFrame:
     """Hourly traffic per hub: valid beats, distinct machines, unreadable positions, all rows."""
-    parsed = with_heartbeat(beat_log)
+    positions = _positions(beat_log)
     valid = F.col("machine_name").isNotNull()
-    position = F.struct("partition_id", "sequence_number")
-    return parsed.groupBy("hub", utc_hour("enqueued_time").alias("hour")).agg(
-        F.count_distinct(F.when(valid, position)).alias("beats"),
+    return positions.groupBy("hub", utc_hour("enqueued_time").alias("hour")).agg(
+        F.count(F.when(valid, F.lit(1))).alias("beats"),
         F.countDistinct("machine_name").alias("machines"),
-        F.count_distinct(F.when(~valid, position)).alias("bad"),
-        F.count("*").alias("rows"),
+        F.count(F.when(~valid, F.lit(1))).alias("bad"),
+        F.sum("copies").alias("rows"),
     )
 
 
 def partition_balance(beat_log: DataFrame) -> DataFrame:
     """How evenly traffic and machines spread over the partitions of each hub."""
-    parsed = with_heartbeat(beat_log)
-    per_partition = parsed.groupBy("hub", "partition_id").agg(
-        F.countDistinct("sequence_number").alias("positions"),
-        F.countDistinct("machine_name").alias("machines"),
-    )
-    per_machine = (
-        parsed.where(F.col("machine_name").isNotNull())
-        .groupBy("hub", "partition_id", "machine_name")
-        .agg(F.countDistinct("sequence_number").alias("n"))
-        .groupBy("hub", "partition_id")
-        .agg(F.max("n").alias("top"))
+    positions = _positions(beat_log)
+    per_machine = positions.groupBy("hub", "partition_id", "machine_name").agg(F.count("*").alias("n"))
+    per_partition = per_machine.groupBy("hub", "partition_id").agg(
+        F.sum("n").alias("positions"),
+        F.count("machine_name").alias("machines"),
+        F.max(F.when(F.col("machine_name").isNotNull(), F.col("n"))).alias("top"),
     )
-    hub_total = per_partition.groupBy("hub").agg(F.sum("positions").alias("hub_positions"))
-    joined = per_partition.join(per_machine, ["hub", "partition_id"], "left").join(hub_total, "hub")
-    return joined.select(
+    share = F.col("positions") / F.sum("positions").over(Window.partitionBy("hub"))
+    return per_partition.select(
         "hub",
         "partition_id",
         "positions",
-        (F.col("positions") / F.col("hub_positions")).alias("share"),
+        share.alias("share"),
         "machines",
         (F.col("top") / F.col("positions")).alias("top_machine_share"),
     )
