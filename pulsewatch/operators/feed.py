@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions.codec import status_struct
+from pulsewatch.functions.codec import status_json, status_struct
 from pulsewatch.functions.labels import severity, status_line
 from pulsewatch.functions.timeutil import seconds_between
 from pulsewatch.operators.joins import broadcast_if_small
@@ -52,6 +52,11 @@ def decode_statuses(status_log: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def encode_statuses(changes: DataFrame) -> DataFrame:
+    """Add the status log ``body`` (UTF-8 JSON bytes) for changes (machine_name, change_time, status)."""
+    return changes.withColumn("body", status_json("machine_name", "change_time", "status").cast("binary"))
+
+
 def with_severity(decoded: DataFrame) -> DataFrame:
     """Add the consumer's severity colour to decoded changes."""
     return decoded.withColumn("severity", severity("status"))
