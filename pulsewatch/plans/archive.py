@@ -13,7 +13,6 @@ from pulsewatch.operators.heartbeats import (
     parse_heartbeats,
     quarantine,
     typed_beats,
-    with_heartbeat,
 )
 from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.plans.common import BEATS_SQL, beat_log, start_marks
@@ -251,10 +250,6 @@ SELECT hub, partition_id, sequence_number, enqueued_time, landed_at, machine_nam
 FROM one"""
 
 
-def with_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_heartbeat(beat_log(spark, base_dir))
-
-
 def tail_start_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heartbeat rows after the saved start marks (the backlog skipped)."""
     return tail_rows(beat_log(spark, base_dir), start_marks(spark, base_dir))

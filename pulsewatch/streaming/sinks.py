@@ -5,15 +5,37 @@ overwrite semantics, so a batch replayed after a failure replaces its own
 output instead of adding to it: the sink receives every change exactly once.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.codec import status_json
+from pulsewatch.operators.joins import broadcast_if_small
 
 # Gap between the sequence numbers of consecutive micro-batches in one log partition.
 BATCH_SEQUENCE_STRIDE = 1_000_000_000
 
 
+def number_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``position`` 1..n within each ``group``, rising with ``order``.
+
+    Rows are range-partitioned by (group, order), so one group may span
+    several tasks; each task numbers its rows locally and a small table of
+    per-task counts (groups x tasks rows) gives the offsets.  No group is
+    numbered in a single task.  The ordering must be unique within a group
+    and ``df`` stable (cached or read from files), so that both uses of the
+    numbered rows see the same task layout.
+    """
+    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    spans = tagged.groupBy(group, "_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(group, "_task", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = tagged.join(broadcast_if_small(offsets), [group, "_task"])
+    position = F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)
+    return numbered.withColumn("position", position).drop("_task", "_id", "_first", "_before")
+
+
 def status_messages(changes: DataFrame, batch_id: int, hub: str = "status", partitions: int = 4) -> DataFrame:
     """Changes of one micro-batch as status log messages (plus their typed columns).
 
@@ -22,12 +44,12 @@ def status_messages(changes: DataFrame, batch_id: int, hub: str = "status", part
     the change time.
     """
     partition = F.pmod(F.xxhash64("machine_name"), F.lit(int(partitions))).cast("string")
-    keyed = changes.withColumn("partition_id", partition)
-    order = Window.partitionBy("partition_id").orderBy("change_time", "machine_name", "status")
+    keyed = number_within(changes.withColumn("partition_id", partition), "partition_id",
+                          ["change_time", "machine_name", "status"])
     return keyed.select(
         F.lit(hub).alias("hub"),
         "partition_id",
-        (F.lit(int(batch_id) * BATCH_SEQUENCE_STRIDE) + F.row_number().over(order)).cast("long").alias("sequence_number"),
+        (F.lit(int(batch_id) * BATCH_SEQUENCE_STRIDE) + F.col("position")).cast("long").alias("sequence_number"),
         F.current_timestamp().alias("enqueued_time"),
         status_json("machine_name", "change_time", "status").cast("binary").alias("body"),
         *[c for c in changes.columns],
@@ -38,11 +60,12 @@ def status_log_writer(path: str, hub: str = "status", partitions: int = 4):
     """A ``foreachBatch`` function appending each batch's changes to a status log folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            status_messages(batch, batch_id, hub, partitions)
-            .write.mode("overwrite")
-            .parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
-        )
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            messages = status_messages(kept, batch_id, hub, partitions)
+            messages.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+        finally:
+            kept.unpersist()
 
     return write
 

@@ -94,3 +94,14 @@ def test_broker_mapping(spark):
     rec = records_from_changes(changes, "state").first()
     assert bytes(rec.key) == b"a" and rec.topic == "state"
     assert bytes(rec.value) == b'{"machine_name":"a","last_status_change_time":"2026-03-02T10:00:00.000Z","status":"Healthy"}'
+
+
+def test_number_within_groups(spark):
+    from pulsewatch.streaming.sinks import number_within
+
+    rows = [(f"g{i % 3}", i * 7 % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(7)
+    got = number_within(df, "g", ["v"]).collect()
+    for g in {r.g for r in got}:
+        mine = sorted((r.v, r.position) for r in got if r.g == g)
+        assert [p for _, p in mine] == list(range(1, len(mine) + 1))

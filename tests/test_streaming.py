@@ -133,3 +133,35 @@ def test_event_clock_settles_in_time_order():
     assert list(waiting) == [130 * second] and last == 105 * second and closed
     changes, waiting, last, healthy, closed = settle_runs(waiting, last, healthy, closed, [], 200 * second, 10 * second)
     assert changes == [(130 * second, I), (140 * second, U)] and len(waiting) == 0 and closed
+
+
+def test_event_clock_restart_neither_repeats_nor_loses_changes(spark):
+    rng = random.Random(5)
+    beats = sorted(((f"m{rng.randint(0, 4)}", round(rng.random() * 600, 3)) for _ in range(300)), key=lambda b: b[1])
+    batches = [beats[i:i + 50] for i in range(0, len(beats), 50)]
+    single = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batches(spark, batches, f"{single}/in")
+    q = start_event_tracker(spark, f"{single}/in", f"{single}/out", f"{single}/ckpt", timeout_seconds=10)
+    q.awaitTermination()
+    once = sorted(tuple(r) for r in spark.read.parquet(f"{single}/out").select("machine_name", "change_time", "status").collect())
+
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batches(spark, batches[:3], f"{split}/in")
+    q = start_event_tracker(spark, f"{split}/in", f"{split}/out", f"{split}/ckpt", timeout_seconds=10)
+    q.awaitTermination()
+    first_run = spark.read.parquet(f"{split}/out").count()
+    assert first_run > 0
+    more = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batches(spark, batches[3:], f"{more}/in")
+    for name in sorted(os.listdir(f"{more}/in")):
+        index = 3 + int(name.split("-")[1].split(".")[0])
+        dest = f"{split}/in/batch-{index:04d}.parquet"
+        os.rename(f"{more}/in/{name}", dest)
+        os.utime(dest, (time.time() + index, time.time() + index))
+    q = start_event_tracker(spark, f"{split}/in", f"{split}/out", f"{split}/ckpt", timeout_seconds=10)
+    q.awaitTermination()
+    twice = sorted(tuple(r) for r in spark.read.parquet(f"{split}/out").select("machine_name", "change_time", "status").collect())
+    assert len(twice) == len(set(twice))
+    # The extra batch without data at the stop moves the watermark, which can only drop late beats;
+    # these beats arrive in time order, so both runs see the same beats.
+    assert twice == once
