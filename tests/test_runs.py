@@ -121,3 +121,20 @@ def test_neighbour_pairs_and_median_match_brute_force(spark):
     for k in {k for k, _ in rows}:
         vs = sorted(v for kk, v in rows if kk == k)
         assert med[k] == vs[(len(vs) + 1) // 2 - 1]
+
+
+def test_published_order_of_statuses_on_odd_rows(spark, data_root):
+    """Per machine, changes follow Initializing, optionally Healthy, then Unhealthy, repeatedly."""
+    from pulsewatch.plans.history import status_history
+
+    rows = status_history(spark, f"{data_root}/odd").select("machine_name", "change_time", "status").collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.machine_name, []).append((r.change_time, r.status))
+    allowed = {None: {"Initializing"}, "Initializing": {"Healthy", "Unhealthy"}, "Healthy": {"Unhealthy"},
+               "Unhealthy": {"Initializing"}}
+    for changes in by.values():
+        prev = None
+        for _, status in sorted(changes):
+            assert status in allowed[prev]
+            prev = status
