@@ -22,7 +22,7 @@ def start_marks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_start_marks(spark, f"{base_dir.rstrip('/')}/start_marks.parquet")
 
 
-# DuckDB building blocks used by the reference SQL of the jobs, over views named
+# DuckDB building blocks of the SQL that states each job's expected result, over views named
 # beat_log and status_log.  ``BEATS_SQL`` parses each heartbeat body the same way
 # the jobs do: UTF-8 text holding one JSON object, fields taken as text.
 BEATS_SQL = """

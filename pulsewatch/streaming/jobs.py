@@ -40,8 +40,8 @@ def start_watermark_tracker(
 ) -> StreamingQuery:
     """Run the watermark-clock tracker over a folder of heartbeat envelopes.
 
-    Every message counts (unreadable ones as the machine named NULL), as in
-    the original tracker.  Changes go to ``status_log_path`` as status
+    Every message counts (unreadable ones as the machine named NULL), so a
+    broken sender still shows up.  Changes go to ``status_log_path`` as status
     messages.  ``bounded`` processes what is available and stops; otherwise
     micro-batches run back to back until the query is stopped.
     """
