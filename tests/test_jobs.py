@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL in DuckDB, on small and on odd tables."""
+"""Every table job against DuckDB SQL stating its expected result, on small and on odd tables."""
 
 import math
 
