@@ -21,16 +21,20 @@ def add_seconds(col, seconds: float) -> Column:
     return F.timestamp_micros(micros(col) + F.lit(int(round(seconds * MICROS_PER_SECOND))))
 
 
+def floor_multiple(value: Column, step: int) -> Column:
+    """The largest multiple of ``step`` not above an integer ``value``, in exact integer arithmetic."""
+    return value - F.pmod(value, F.lit(int(step)))
+
+
 def floor_time(col, seconds: int) -> Column:
     """Cut a timestamp down to a multiple of ``seconds`` after the epoch (UTC)."""
-    step = int(seconds) * MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(micros(col) / F.lit(step)).cast("long") * F.lit(step))
+    return F.timestamp_micros(floor_multiple(micros(col), int(seconds) * MICROS_PER_SECOND))
 
 
 def ceil_time(col, seconds: int) -> Column:
     """Round a timestamp up to a multiple of ``seconds`` after the epoch (UTC)."""
     step = int(seconds) * MICROS_PER_SECOND
-    return F.timestamp_micros(F.ceil(micros(col) / F.lit(step)).cast("long") * F.lit(step))
+    return F.timestamp_micros(-floor_multiple(-micros(col), step))
 
 
 def utc_hour(col) -> Column:
@@ -40,7 +44,8 @@ def utc_hour(col) -> Column:
 
 def utc_date(col) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(micros(col) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+    day = 86_400 * MICROS_PER_SECOND
+    return F.date_from_unix_date((floor_multiple(micros(col), day) / F.lit(day)).cast("int"))
 
 
 def format_utc(col, pattern: str) -> Column:
@@ -49,8 +54,9 @@ def format_utc(col, pattern: str) -> Column:
 
 
 def bucket_of(col, width_micros: int) -> Column:
-    """Index of the fixed-width time bucket a timestamp falls in."""
-    return F.floor(micros(col) / F.lit(int(width_micros))).cast("long")
+    """Index of the fixed-width time bucket a timestamp falls in (exact integer division)."""
+    width = int(width_micros)
+    return (floor_multiple(micros(col), width) / F.lit(width)).cast("long")
 
 
 def _c(col) -> Column:

@@ -10,7 +10,7 @@ holds more than one bucket of one key.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions.timeutil import micros
+from pulsewatch.functions.timeutil import floor_multiple, micros
 
 
 def _numeric(col: Column, is_time: bool) -> Column:
@@ -25,8 +25,9 @@ def neighbour_pairs(
     Repeated values count once.  ``bucket_width`` is in the value's units
     (microseconds for timestamps).
     """
+    number = _numeric(F.col("v"), is_time)
     d = df.select(*keys, F.col(value).alias("v")).withColumn(
-        "bucket", F.floor(_numeric(F.col("v"), is_time) / F.lit(int(bucket_width))).cast("long")
+        "bucket", (floor_multiple(number, bucket_width) / F.lit(int(bucket_width))).cast("long")
     )
     w = Window.partitionBy(*keys, "bucket").orderBy("v")
     ordered = d.withColumn("prev", F.lag("v").over(w))

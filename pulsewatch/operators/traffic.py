@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.clock import parse_sender_time
-from pulsewatch.functions.timeutil import MICROS_PER_SECOND, floor_time, micros, seconds_between, utc_hour
+from pulsewatch.functions.timeutil import MICROS_PER_SECOND, floor_multiple, floor_time, micros, seconds_between, utc_hour
 from pulsewatch.operators.heartbeats import with_heartbeat
 from pulsewatch.operators.sequences import distribution_stats, neighbour_pairs
 from pulsewatch.schemas import POSITION
@@ -212,7 +212,9 @@ def gap_stats(beat_log: DataFrame) -> DataFrame:
 def interval_estimate(beat_log: DataFrame) -> DataFrame:
     """Each machine's most common gap rounded to whole seconds (halves up), with its support."""
     gaps = beat_gaps(beat_log).withColumn(
-        "rounded", F.floor((F.col("gap_micros") + F.lit(MICROS_PER_SECOND // 2)) / F.lit(MICROS_PER_SECOND)).cast("long")
+        "rounded",
+        (floor_multiple(F.col("gap_micros") + F.lit(MICROS_PER_SECOND // 2), MICROS_PER_SECOND)
+         / F.lit(MICROS_PER_SECOND)).cast("long"),
     )
     per_value = gaps.groupBy("machine_name", "rounded").agg(F.count("*").alias("c"))
     best = per_value.groupBy("machine_name").agg(
