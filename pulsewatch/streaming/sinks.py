@@ -36,16 +36,27 @@ def number_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     return numbered.withColumn("position", position).drop("_task", "_id", "_first", "_before")
 
 
-def status_messages(changes: DataFrame, batch_id: int, hub: str = "status", partitions: int = 4) -> DataFrame:
+# Batches with at most this many changes are numbered in one ordered pass per log partition.
+SMALL_BATCH_ROWS = 200_000
+
+
+def status_messages(
+    changes: DataFrame, batch_id: int, hub: str = "status", partitions: int = 4, small: bool = False
+) -> DataFrame:
     """Changes of one micro-batch as status log messages (plus their typed columns).
 
     A machine always lands in the same log partition, so its changes stay in
     order there; sequence numbers rise with the batch and, within it, with
-    the change time.
+    the change time.  ``small`` batches are numbered with one window per log
+    partition; larger ones with ``number_within``, spread over many tasks.
     """
     partition = F.pmod(F.xxhash64("machine_name"), F.lit(int(partitions))).cast("string")
-    keyed = number_within(changes.withColumn("partition_id", partition), "partition_id",
-                          ["change_time", "machine_name", "status"])
+    order = ["change_time", "machine_name", "status"]
+    keyed = changes.withColumn("partition_id", partition)
+    if small:
+        keyed = keyed.withColumn("position", F.row_number().over(Window.partitionBy("partition_id").orderBy(*order)))
+    else:
+        keyed = number_within(keyed, "partition_id", order)
     return keyed.select(
         F.lit(hub).alias("hub"),
         "partition_id",
@@ -62,7 +73,8 @@ def status_log_writer(path: str, hub: str = "status", partitions: int = 4):
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            messages = status_messages(kept, batch_id, hub, partitions)
+            small = kept.count() <= SMALL_BATCH_ROWS
+            messages = status_messages(kept, batch_id, hub, partitions, small=small)
             messages.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
         finally:
             kept.unpersist()
