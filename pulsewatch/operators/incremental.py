@@ -4,25 +4,29 @@ Rebuilding the history from the whole archive every hour repeats work for
 machines that did not change.  An increment of newly landed heartbeats can
 only change the history of
 
-* machines with beats in the increment (a late beat may even fill a gap and
-  withdraw an earlier Unhealthy change), and
+* machines with beats in the increment: a late beat may fill a gap and
+  withdraw an earlier Unhealthy change, but only from the run in progress at
+  the machine's earliest new beat onward, since earlier runs end more than
+  the timeout before any new beat; and
 * machines whose last run was still open and whose deadline (last beat +
   timeout) the new end of data (``as_of``) has now passed.
 
-Only those machines are recomputed, from their stored beats; every other
-machine keeps its rows.  Beats are stored once, in the folder of the
-increment that brought them; the history and each machine's last beat are
-kept as versions, one per increment, so rerunning an increment replaces its
-own version and leaves the result unchanged.
+For those machines only the changes from that cut onward are recomputed,
+from the stored beats at or after the cut; stored beats are partitioned by
+UTC date so older dates are not read.  Every other change is kept.  Beats
+are stored once, with the increment that brought them; the history and each
+machine's last beat are kept as versions, one per increment, so rerunning
+an increment replaces its own output and leaves the result unchanged.
 """
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros
+from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, utc_date
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.heartbeats import valid_beats
+from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.streaming.upserts import read_table
 
 VERSION = "snapshot="
@@ -32,14 +36,10 @@ def _write(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}{int(version):012d}")
 
 
-def _read_increments(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """All stored increments numbered below ``before`` (each holds only its own new beats)."""
-    from pulsewatch.streaming.upserts import snapshot_ids
-
-    ids = [i for i in snapshot_ids(spark, path) if i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(*[f"{path.rstrip('/')}/{VERSION}{i:012d}" for i in ids])
+def _fs_has(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def merge_increment(
@@ -55,8 +55,13 @@ def merge_increment(
     width = int(round(timeout_seconds * MICROS_PER_SECOND))
     new_beats = valid_beats(increment).select("machine_name", "event_time").distinct()
     new_beats = new_beats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, new_beats, root, version, width, timeout_seconds)
+    finally:
+        new_beats.unpersist()
+
 
-    stored = _read_increments(spark, f"{root}/beats", before=version)
+def _merge(spark, new_beats, root, version, width, timeout_seconds):
     last = read_table(spark, f"{root}/last_beats", before=version)
     history = read_table(spark, f"{root}/history", before=version)
 
@@ -64,28 +69,61 @@ def merge_increment(
     old_as_of = None if last is None else last.agg(F.max("last_beat")).first()[0]
     candidates = [t for t in (inc_latest, old_as_of) if t is not None]
     if not candidates:
-        new_beats.unpersist()
         raise ValueError("no valid beats yet")
     new_as_of = max(candidates)
 
-    touched = new_beats.select("machine_name").distinct()
-    if last is not None:
-        deadline = F.timestamp_micros(micros("last_beat") + F.lit(width))
-        closing = last.where((deadline >= F.lit(old_as_of)) & (deadline < F.lit(new_as_of))).select("machine_name")
-        touched = touched.unionByName(closing).distinct()
-
-    beats = new_beats if stored is None else stored.unionByName(new_beats)
-    redo = beats.join(touched, "machine_name", "left_semi")
+    # Where each touched machine's history must be recomputed from.
+    earliest = new_beats.groupBy("machine_name").agg(F.min("event_time").alias("earliest"))
+    if history is None:
+        cuts = earliest.select("machine_name", F.col("earliest").alias("cut"))
+    else:
+        starts = history.select("machine_name", "run_start").distinct()
+        before = (
+            earliest.join(starts, "machine_name", "left")
+            .groupBy("machine_name", "earliest")
+            .agg(F.max(F.when(F.col("run_start") <= F.col("earliest"), F.col("run_start"))).alias("run_start"))
+        )
+        cuts = before.select("machine_name", F.coalesce("run_start", "earliest").alias("cut"))
+        if last is not None and old_as_of is not None:
+            deadline = F.timestamp_micros(micros("last_beat") + F.lit(width))
+            closing = last.where((deadline >= F.lit(old_as_of)) & (deadline < F.lit(new_as_of))).select("machine_name")
+            last_start = starts.groupBy("machine_name").agg(F.max("run_start").alias("cut"))
+            closing_cuts = closing.join(last_start, "machine_name")
+            cuts = cuts.unionByName(closing_cuts).groupBy("machine_name").agg(F.min("cut").alias("cut"))
+    cuts = broadcast_if_small(cuts)
+    earliest_cut = cuts.agg(F.min("cut")).first()[0]
+
+    beats_path = f"{root}/beats"
+    new_rows = new_beats.withColumn("event_date", utc_date("event_time")).withColumn("increment", F.lit(int(version)))
+    if _fs_has(spark, beats_path):
+        stored = (
+            spark.read.option("basePath", beats_path).parquet(beats_path)
+            .where((F.col("event_date") >= F.lit(earliest_cut.date())) & (F.col("increment") < F.lit(int(version))))
+            .select("machine_name", "event_time")
+        )
+        beats = stored.unionByName(new_beats)
+    else:
+        beats = new_beats
+    redo = beats.join(cuts, "machine_name").where(F.col("event_time") >= F.col("cut")).select("machine_name", "event_time")
     changes = R.status_changes(redo, timeout_seconds, as_of=F.lit(new_as_of))
-    kept = None if history is None else history.join(touched, "machine_name", "left_anti")
-    merged = changes if kept is None else kept.select(*changes.columns).unionByName(changes)
+    if history is None:
+        merged = changes
+    else:
+        kept = history.join(cuts, "machine_name", "left").where(
+            F.col("cut").isNull() | (F.col("run_start") < F.col("cut"))
+        )
+        merged = kept.select(*changes.columns).unionByName(changes)
 
     latest = new_beats.groupBy("machine_name").agg(F.max("event_time").alias("last_beat"))
     if last is not None:
         latest = last.unionByName(latest).groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
 
-    _write(new_beats, f"{root}/beats", version)
+    (
+        new_rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", "increment")
+        .parquet(beats_path)
+    )
     _write(latest, f"{root}/last_beats", version)
     _write(merged, f"{root}/history", version)
-    new_beats.unpersist()
     return read_table(spark, f"{root}/history")

@@ -138,3 +138,35 @@ def test_published_order_of_statuses_on_odd_rows(spark, data_root):
         for _, status in sorted(changes):
             assert status in allowed[prev]
             prev = status
+
+
+def test_incremental_merge_matches_full_rebuild(spark):
+    """Increments in any order of arrival, late beats included, give the full history."""
+    import json
+    import tempfile
+
+    from pulsewatch.operators.incremental import merge_increment
+    from pulsewatch.schemas import BEAT_LOG_SCHEMA
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        m = f"m{rng.randint(0, 5)}"
+        t = round(rng.random() * 3000, 3)
+        body = json.dumps({"machine_name": m, "machine_time": "x"}).encode()
+        rows.append(("h", "0", i, _ts(t), body, _ts(t)))
+    # Landing order differs from beat order: a few increments bring beats older than earlier ones.
+    rng.shuffle(rows)
+    increments = [rows[i:i + 80] for i in range(0, len(rows), 80)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history = None
+    for version, chunk in enumerate(increments):
+        history = merge_increment(spark, spark.createDataFrame(chunk, BEAT_LOG_SCHEMA), root, version, timeout_seconds=30)
+    first_pass = sorted(tuple(r) for r in history.select("machine_name", "change_time", "status", "run_start").collect())
+    again = merge_increment(spark, spark.createDataFrame(increments[-1], BEAT_LOG_SCHEMA), root, len(increments) - 1,
+                            timeout_seconds=30)
+    beats = [(json.loads(body)["machine_name"], _secs(t)) for _, _, _, t, body, _ in rows]
+    full = R.status_changes(_beats(spark, beats), timeout_seconds=30)
+    want = sorted(tuple(r) for r in full.select("machine_name", "change_time", "status", "run_start").collect())
+    assert first_pass == want
+    assert sorted(tuple(r) for r in again.select(*full.columns).collect()) == want
