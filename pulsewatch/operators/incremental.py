@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, utc_date
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.heartbeats import valid_beats
-from pulsewatch.operators.joins import broadcast_if_small
+from pulsewatch.operators.joins import small_side
 from pulsewatch.streaming.upserts import read_table
 
 VERSION = "snapshot="
@@ -90,7 +90,11 @@ def _merge(spark, new_beats, root, version, width, timeout_seconds):
             last_start = starts.groupBy("machine_name").agg(F.max("run_start").alias("cut"))
             closing_cuts = closing.join(last_start, "machine_name")
             cuts = cuts.unionByName(closing_cuts).groupBy("machine_name").agg(F.min("cut").alias("cut"))
-    cuts = broadcast_if_small(cuts)
+    with small_side(cuts) as cuts:
+        return _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of)
+
+
+def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of):
     earliest_cut = cuts.agg(F.min("cut")).first()[0]
 
     beats_path = f"{root}/beats"

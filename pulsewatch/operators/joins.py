@@ -1,5 +1,7 @@
 """Join helpers that keep a broadcast behind an explicit size check."""
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The side is cached and counted first, so the check costs one pass over
     its (small) input and the join then reuses the cached rows.  Beyond the
     bound the plain DataFrame is returned and Spark's adaptive execution
-    picks a shuffle join, splitting skewed partitions if needed.
+    picks a shuffle join, splitting skewed partitions if needed.  The cache
+    lives for the session; code that loops (per micro-batch, per increment)
+    uses ``small_side`` instead, which releases it.
     """
     cached = df.persist()
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached
+
+
+@contextmanager
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
+    """Like ``broadcast_if_small`` for use inside a loop: the cache is released on exit.
+
+    Run every action that uses the side inside the ``with`` block.
+    """
+    cached = df.persist()
+    try:
+        yield F.broadcast(cached) if cached.count() <= max_rows else cached
+    finally:
+        cached.unpersist()

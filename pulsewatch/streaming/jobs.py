@@ -1,5 +1,7 @@
 """Streaming jobs wired end to end: source folder in, checkpointed query, sink folder out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -188,34 +190,52 @@ def start_current_status_upsert(
     return _start(rows, writer, checkpoint, "current_status_upsert", "append", bounded)
 
 
-def status_reader_writer(log_path: str, output: str, high_water_partition: str = "0"):
+def status_reader_writer(marks_path: str, output: str, high_water_partition: str = "0"):
     """A ``foreachBatch`` function printing decoded changes as lines with their log position.
 
-    The high-water mark beside each line is looked up when the batch is
-    printed: the last sequence number of the hub's partition
-    ``high_water_partition`` in the log as it is then.
+    The high-water mark beside each line is the last sequence number of the
+    hub's partition ``high_water_partition``: the larger of the mark saved
+    from the whole log at the first start and the positions read since.
+    The marks are one row per hub, so they are broadcast.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = read_status_log(spark, log_path)
-        marks = (
-            log.where(F.col("partition_id") == high_water_partition)
-            .groupBy("hub")
-            .agg(F.max("sequence_number").alias("high_water"))
-        )
-        lines = batch.withColumn("severity", severity("status")).join(broadcast_if_small(marks), "hub", "left")
-        out = lines.select(
-            "hub", "partition_id", "sequence_number", "machine_name", "status", "last_status_change_time",
-            "severity", "high_water",
-            status_line("sequence_number", "high_water", "machine_name", "status", "last_status_change_time")
-            .alias("line"),
-        )
-        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={int(batch_id)}")
+        batch = batch.persist()
+        try:
+            _print_lines(batch, batch_id, marks_path, output, high_water_partition)
+        finally:
+            batch.unpersist()
 
     return write
 
 
+def _print_lines(batch: DataFrame, batch_id: int, marks_path: str, output: str, high_water_partition: str) -> None:
+    spark = batch.sparkSession
+    saved = spark.read.parquet(marks_path).select("hub", "high_water")
+    seen = (
+        batch.where(F.col("partition_id") == high_water_partition)
+        .groupBy("hub")
+        .agg(F.max("sequence_number").alias("high_water"))
+    )
+    marks = saved.unionByName(seen).groupBy("hub").agg(F.max("high_water").alias("high_water"))
+    lines = batch.withColumn("severity", severity("status")).join(F.broadcast(marks), "hub", "left")
+    out = lines.select(
+        "hub", "partition_id", "sequence_number", "machine_name", "status", "last_status_change_time",
+        "severity", "high_water",
+        status_line("sequence_number", "high_water", "machine_name", "status", "last_status_change_time")
+        .alias("line"),
+    )
+    out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={int(batch_id)}")
+
+
+def _save_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> None:
+    """Write ``make()`` to ``path`` unless a complete copy is already there."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        make().write.mode("overwrite").parquet(path)
+
+
 def start_status_reader(
     spark: SparkSession,
     source: str,
@@ -224,12 +244,27 @@ def start_status_reader(
     files_per_batch: int | None = None,
     bounded: bool = True,
 ) -> StreamingQuery:
-    """The status feed consumer: decode each message, colour it and print one line per change."""
+    """The status feed consumer: decode each message, colour it and print one line per change.
+
+    At the first start the log's high-water marks are saved beside the
+    checkpoint; later batches advance them with the positions they read, so
+    the log is not rescanned per batch.
+    """
+    marks_path = f"{checkpoint.rstrip('/')}-high-water"
+    _save_once(spark, marks_path, lambda: _partition_marks(read_status_log(spark, source)))
     messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    return _start(decode_statuses(messages), status_reader_writer(source, output), checkpoint, "status_reader",
+    return _start(decode_statuses(messages), status_reader_writer(marks_path, output), checkpoint, "status_reader",
                   "append", bounded)
 
 
+def _partition_marks(log: DataFrame, high_water_partition: str = "0") -> DataFrame:
+    return (
+        log.where(F.col("partition_id") == high_water_partition)
+        .groupBy("hub")
+        .agg(F.max("sequence_number").alias("high_water"))
+    )
+
+
 def start_tail_reader(
     spark: SparkSession,
     source: str,
@@ -246,10 +281,7 @@ def start_tail_reader(
     its checkpoint, so the marks only ever trim the first backlog.
     """
     saved = f"{checkpoint.rstrip('/')}-start-marks"
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(saved)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(saved, "_SUCCESS")):
-        marks.select("hub", "partition_id", "sequence_number").write.mode("overwrite").parquet(saved)
+    _save_once(spark, saved, lambda: marks.select("hub", "partition_id", "sequence_number"))
     kept_marks = spark.read.parquet(saved).select(
         "hub", "partition_id", F.col("sequence_number").alias("_mark")
     )
@@ -334,17 +366,18 @@ def start_live_tail(
     from pulsewatch.operators.feed import feed_high_water_marks
 
     saved = f"{checkpoint.rstrip('/')}-start-marks"
-    jvm = spark.sparkContext._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(saved)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(saved, "_SUCCESS")):
-        marks = feed_high_water_marks(read_status_log(spark, source))
-        marks.select("hub", "partition_id", F.col("last_sequence_number").alias("_mark")).write.mode(
-            "overwrite"
-        ).parquet(saved)
+    _save_once(
+        spark,
+        saved,
+        lambda: feed_high_water_marks(read_status_log(spark, source)).select(
+            "hub", "partition_id", F.col("last_sequence_number").alias("_mark")
+        ),
+    )
     kept = spark.read.parquet(saved)
     messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     joined = messages.join(broadcast_if_small(kept), ["hub", "partition_id"], "left")
     fresh = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark"))).drop("_mark")
-    return _start(decode_statuses(fresh), status_reader_writer(source, output), checkpoint, "live_tail", "append",
+    marks_path = f"{checkpoint.rstrip('/')}-high-water"
+    _save_once(spark, marks_path, lambda: _partition_marks(read_status_log(spark, source)))
+    return _start(decode_statuses(fresh), status_reader_writer(marks_path, output), checkpoint, "live_tail", "append",
                   bounded)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.codec import status_json
-from pulsewatch.operators.joins import broadcast_if_small
 
 # Gap between the sequence numbers of consecutive micro-batches in one log partition.
 BATCH_SEQUENCE_STRIDE = 1_000_000_000
@@ -31,7 +30,8 @@ def number_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     spans = tagged.groupBy(group, "_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(group, "_task", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = tagged.join(broadcast_if_small(offsets), [group, "_task"])
+    # One row per group and task: bounded by the number of tasks times groups.
+    numbered = tagged.join(F.broadcast(offsets), [group, "_task"])
     position = F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)
     return numbered.withColumn("position", position).drop("_task", "_id", "_first", "_before")
 
