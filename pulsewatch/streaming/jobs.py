@@ -18,7 +18,13 @@ from pulsewatch.operators.heartbeats import envelope_text
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
 from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer
-from pulsewatch.streaming.trackers import heartbeat_stream, track_by_event_time, track_by_watermark
+from pulsewatch.streaming.trackers import (
+    heartbeat_stream,
+    parse_envelopes,
+    presence_stream,
+    track_by_event_time,
+    track_by_watermark,
+)
 from pulsewatch.streaming.upserts import upsert_writer
 from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
@@ -48,8 +54,8 @@ def start_watermark_tracker(
     micro-batches run back to back until the query is stopped.
     """
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    beats = heartbeat_stream(envelopes, delay_seconds, drop_invalid=False)
-    changes = track_by_watermark(beats, grace_ms, output_mode="update")
+    changes = track_by_watermark(presence_stream(parse_envelopes(envelopes), delay_seconds), grace_ms,
+                                 output_mode="update")
     return _start(changes, status_log_writer(status_log_path), checkpoint, name, "update", bounded)
 
 
@@ -344,8 +350,8 @@ def start_tracker_to_broker(
 ) -> StreamingQuery:
     """The watermark-clock tracker in update mode, publishing its changes as broker records."""
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    beats = heartbeat_stream(envelopes, delay_seconds, drop_invalid=False)
-    changes = track_by_watermark(beats, grace_ms, output_mode="update")
+    changes = track_by_watermark(presence_stream(parse_envelopes(envelopes), delay_seconds), grace_ms,
+                                 output_mode="update")
     return _start(changes, broker_writer(output, topic), checkpoint, "tracker_to_broker", "update", bounded)
 
 
