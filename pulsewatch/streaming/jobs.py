@@ -29,10 +29,26 @@ from pulsewatch.streaming.upserts import upsert_writer
 from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
 
-def _start(stream: DataFrame, writer, checkpoint: str, name: str, output_mode: str, bounded: bool) -> StreamingQuery:
+def _start(stream: DataFrame, writer, checkpoint: str, name: str, output_mode: str, bounded: bool,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a checkpointed query with a ``foreachBatch`` sink.
+
+    Stateful operators keep one state partition per shuffle partition, and
+    the first run's checkpoint fixes the count.  It is set here from
+    ``state_partitions`` (default: the cluster's cores) for this query only,
+    rather than inherited from the session's batch setting, which may be far
+    larger or smaller than the stream needs.
+    """
+    spark = stream.sparkSession
+    partitions = int(state_partitions or spark.sparkContext.defaultParallelism)
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if bounded else w.trigger(processingTime="0 seconds")
-    return w.foreachBatch(writer).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return w.foreachBatch(writer).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_watermark_tracker(
