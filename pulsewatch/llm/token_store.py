@@ -7,6 +7,7 @@ documents, in ascending ``doc_id`` order, beside the shared frequency table.
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pulsewatch.llm.tables import saved, text_or_empty
 from pulsewatch.session import fresh_folder
 
 BLOCK_IDS = 1 << 20
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_500_000
 BLOCK_COLUMNS_ARROW = pa.schema(
     {
         "part": pa.int64(),
@@ -39,6 +40,7 @@ BLOCK_SCHEMA = (
 )
 
 
+@lru_cache(maxsize=1)  # a worker process keeps its words from task to task
 def word_tokenizer(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from UTF-8 texts to the ids of each.
 
