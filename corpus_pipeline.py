@@ -6,17 +6,29 @@ shared checkpoint folder before the next stage starts.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsewatch.llm.line_copies import remove_repeated_lines
 from pulsewatch.llm.mixing import mixed_documents
+from pulsewatch.llm.near_copies import keep_one_per_family
 from pulsewatch.llm.packing import pack_documents
 from pulsewatch.llm.quality_model import keep_good
 from pulsewatch.llm.tables import saved
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     return keep_good(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that an earlier one has; those left empty go."""
+    return remove_repeated_lines(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate family."""
+    return keep_one_per_family(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return mixed_documents(docs)
@@ -28,7 +40,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("quality classifier", keep_good_documents),
+    ("quality classifier", drop_poor_documents),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources", mix),
     ("packing", pack),
 ]

@@ -32,6 +32,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def document_mark() -> Column:
+    """One number for a row's ``doc_id`` and ``text``; rows that agree in both share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
