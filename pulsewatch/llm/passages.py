@@ -51,16 +51,18 @@ def safe_symbols(words: np.ndarray, rows: np.ndarray, starts: np.ndarray, window
         side = (mix(names + np.uint64(r + 1)) & np.uint64(1)).astype(bool)  # True: left
         left = np.append(side, True)
         ends = np.append(begins, n)
-        first, last = at[low], at[high] - 1
-        low = np.where(left[first], low, ends[np.minimum(first + 1, m)])
-        high = np.where(left[last], begins[last], high)
+        safe = low < high  # else the window stays without safe symbols
+        first, last = at[low[safe]], at[high[safe]] - 1
+        low[safe] = np.where(left[first], low[safe], ends[first + 1])
+        high[safe] = np.where(left[last], begins[last], high[safe])
         joins = np.flatnonzero(side[:-1] & ~side[1:] & ~new_row[begins[1:]])
         names[joins] = mix(names[joins] * np.uint64(0x9FB21C651E98DF25) + mix(names[joins + 1]))
         keep = np.ones(m, dtype=bool)
         keep[joins + 1] = False
         names, begins = names[keep], begins[keep]
     at[begins], at[n] = np.arange(len(names)), len(names)
-    return names, at[low], at[high]
+    safe = low < high
+    return names, np.where(safe, at[low], 0), np.where(safe, at[high], 0)
 
 
 def _windows(text: pa.Array, window: int):
