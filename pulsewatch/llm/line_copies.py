@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.llm.near_copies import compare_sets, sizes_allow
 from pulsewatch.llm.repeats import pack, shard_count, unpack
-from pulsewatch.llm.tables import document_mark, saved, small_or_plain, text_or_empty
+from pulsewatch.llm.tables import document_mark, let, saved, small_or_plain, text_or_empty
 from pulsewatch.llm.words import cuts, mix, text_bytes, word_hashes
 
 # Shorter lines are left alone: "Yes." may be said twice.
@@ -48,7 +48,13 @@ def line_sets(text: pa.Array, least_words: int = LEAST_WORDS):
     chosen = np.repeat(length >= least_words, length)
     words, new, heads = words[chosen], new[chosen], heads[length >= least_words]
     row, number = row[heads], number[heads]
-    words = words[np.lexsort((words, np.cumsum(new)))]
+    # Sort by line and word in one number; only words that agree in its bits need the slower sort.
+    line = np.cumsum(new).astype(np.uint64)
+    key = line << np.uint64(40) | words >> np.uint64(24)
+    order = np.argsort(key)
+    if ((key[order][1:] == key[order][:-1]) & (words[order][1:] != words[order][:-1])).any():
+        order = np.lexsort((words, line))
+    words = words[order]
     fresh = new.copy()
     fresh[1:] |= words[1:] != words[:-1]
     words, offsets = words[fresh], np.flatnonzero(new[fresh])
@@ -64,49 +70,48 @@ def describe_lines(docs: DataFrame) -> DataFrame:
     """
     names = "doc_id mark line node size least_0 least_1 word count".split()
 
+    def table(columns: list, first: int, rows: int) -> pa.RecordBatch:
+        missing = [pa.nulls(rows, pa.int64())] * len(names)
+        missing[first : first + len(columns)] = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns]
+        return pa.record_batch(missing, names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in batches:
             for a, b in cuts(batch.column(2)):
                 part = batch.slice(a, b - a)
                 words, offsets, row, number, node = line_sets(part.column(2))
                 least = [np.minimum.reduceat(mix(words ^ s), offsets[:-1]).view(np.int64) if len(node) else node for s in SEEDS]
-                lines = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), number, node, np.diff(offsets), *least]
-                keys, counts = np.unique(words, return_counts=True)
-                often = counts > 1
-                seen = [keys[often].view(np.int64), counts[often]]
-                top = [pa.concat_arrays([x if isinstance(x, pa.Array) else pa.array(x), pa.nulls(len(seen[0]), pa.int64())]) for x in lines]
-                end = [pa.concat_arrays([pa.nulls(len(node), pa.int64()), pa.array(x)]) for x in seen]
-                yield pa.record_batch([*top, *end], names)
+                owner = [part.column(c).take(pa.array(row)) for c in (0, 1)]
+                yield table([*owner, number, node, np.diff(offsets), *least], 0, len(node))
+                found, counts = np.unique(words, return_counts=True)
+                keys, which = np.unique(np.concatenate([seen[0], found[counts > 1]]), return_inverse=True)
+                seen = keys, np.bincount(which, np.concatenate([seen[1], counts[counts > 1]])).astype(np.int64)
+        often = seen[1] >= FREQUENT_COUNT
+        yield table([seen[0][often].view(np.int64), seen[1][often]], 7, int(often.sum()))
 
     return docs.select("doc_id", "mark", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
 def _wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Word sets of the lines in ``wanted`` (mark, node): node, size, shingles (packed)."""
+    """Word sets of the lines in ``wanted`` (mark, line, node): node, size, shingles (packed)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in cuts(batch.column(0)):
-                part = batch.slice(a, b - a)
-                words, offsets, _, _, node = line_sets(part.column(0))
-                ask = np.unique(part.column(1).flatten().to_numpy())
-                _, hit = np.unique(node, return_index=True)
-                hit = hit[np.isin(node[hit], ask)]
-                packed = [pack(words[offsets[i] : offsets[i + 1]]) for i in hit]
-                yield pa.record_batch(
-                    [pa.array(node[hit]), pa.array(np.diff(offsets)[hit]), pa.array(packed, pa.binary())], ["node", "size", "shingles"]
-                )
+    @F.arrow_udf("binary")
+    def packed(text: pa.Array) -> pa.Array:
+        words, offsets, *_ = line_sets(text, 0)
+        return pa.array([pack(words[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
-    asked = saved(wanted.groupBy("mark").agg(F.collect_set("node").alias("nodes")), "lines-wanted")
-    chosen = docs.join(small_or_plain(asked, 64), "mark").select("text", "nodes")
-    return chosen.mapInArrow(run, "node long, size long, shingles binary").dropDuplicates(["node"])
+    asked = wanted.groupBy("mark").agg(F.collect_list(F.struct("line", "node", "size")).alias("asked"))
+    chosen = docs.join(small_or_plain(saved(asked, "lines-wanted"), 64), "mark")
+    lines = let(F.split("text", "\n"), lambda x: F.transform("asked", lambda a: a.withField("text", F.get(x, a["line"].cast("int")))))
+    return chosen.select(F.inline(lines)).select("node", "size", packed("text").alias("shingles"))
 
 
 def _later_copies(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Names of sets b for which a pair (a, b) is similar: node."""
     pairs = saved(pairs, "lines-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    sets = saved(_wanted_sets(docs, wanted.select(F.col("place.mark").alias("mark"), "node")), "lines-sets")
+    sets = saved(_wanted_sets(docs, wanted.select("place.mark", "place.line", "node", "size")).dropDuplicates(["node"]), "lines-sets")
     # Sorted by the first line of a pair, which many later ones can share.
     turned = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
     return compare_sets(turned, sets, percent).select(F.col("a").alias("node")).distinct()
@@ -116,13 +121,13 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
     """Pairs (a, b) of sets that may be similar and are not both settled, in no order.
 
     ``settled`` has the settled sets of each document (mark, nodes);
-    ``frequent`` the known words in order and their counts.
+    ``frequent`` the known words in order and their ranks, most frequent last.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     schema = "shard int, size long, words binary, nodes binary, places binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = shared.value
+        known, ranks = shared.value
         for batch in batches:
             for a, b in cuts(batch.column(0)):
                 part = batch.slice(a, b - a)
@@ -131,9 +136,9 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
                     continue
                 size = np.diff(offsets)
                 line = np.repeat(np.arange(len(size)), size)
-                at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-                count = np.where(known[at] == words, counts[at], 0) if len(known) else np.zeros(len(words), dtype=np.int64)
-                order = np.lexsort((words, count, line))
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                rank = np.where(known[at] == words, ranks[at], 0)
+                order = np.argsort(line << 20 | rank, kind="stable")  # rarest first, then by hash
                 place = np.arange(len(words)) - offsets[line]
                 first = place < (size - (percent * size + 99) // 100 + 1)[line]
                 done = np.isin(node, part.column(1).flatten().to_numpy())
@@ -187,8 +192,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     facts = described.where("node is not null").drop("word", "count")
     often = described.where("word is not null").groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= FREQUENT_COUNT)
     often = often.orderBy(F.desc("count"), "word").limit(MOST_FREQUENT).toArrow()
-    words, counts = often.column(0).to_numpy().view(np.uint64), often.column(1).to_numpy()
-    frequent = words[np.argsort(words)], counts[np.argsort(words)]
+    words = np.append(often.column(0).to_numpy().view(np.uint64), np.uint64(0))
+    frequent = np.sort(words), (len(words) - np.arange(len(words)))[np.argsort(words)]
 
     place = F.struct("doc_id", "mark", "line").alias("place")
     nodes = facts.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("size", "least_0", "least_1")])
