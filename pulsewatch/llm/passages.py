@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.repeats import SHARD_SCHEMA, among, occurrences, shard_count, tell_owners, told_keys
-from pulsewatch.llm.tables import saved, text_or_empty
+from pulsewatch.llm.tables import saved, small_or_plain, text_or_empty
 from pulsewatch.llm.words import cuts, mix, window_hashes, word_hashes
 
 WINDOW = 35
@@ -164,7 +164,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     suspects = owned.join(told.withColumnRenamed("owner", "_owner"), "_owner")
     sent = suspects.select("_owner", "text", "size", "keys").mapInArrow(windows, SHARD_SCHEMA)
     repeated = saved(tell_owners(sent, shards), "passages-windows")
-    final = owned.join(repeated.withColumnRenamed("owner", "_owner"), "_owner", "left").select("doc_id", "text", "size", "keys")
+    repeated = repeated.withColumnRenamed("owner", "_owner")
+    hit = small_or_plain(repeated.select("_owner"), 8)
+    touched = owned.join(hit, "_owner", "left_semi").join(repeated, "_owner").select("doc_id", "text", "size", "keys")
+    nothing = [F.lit(None).cast("long").alias("size"), F.lit(None).cast("binary").alias("keys")]
+    final = touched.union(owned.join(hit, "_owner", "left_anti").select("doc_id", "text", *nothing))
     return final.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -19,8 +19,8 @@ SEEN, KNOWN, TOLD = 0, 1, 2
 
 
 def shard_count(spark: SparkSession) -> int:
-    """Two shards per shuffle partition, so their size follows the cluster's settings."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One shard per shuffle partition, so their size follows the cluster's settings."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(values: np.ndarray) -> bytes:
