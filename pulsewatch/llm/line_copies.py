@@ -1,8 +1,8 @@
 """Removing lines that are nearly equal to an earlier line anywhere in the corpus.
 
 An exact set-similarity join over lines.  A line is its set of words, ordered
-by rarity.  Similar lines must share a word among the first few in that order,
-and the word's places in both lines and the lines' lengths bound how much they
+by rarity.  Similar lines must share words among the first few in that order,
+and the words' places in both lines and the lines' lengths bound how much they
 can share.  Pairs within these bounds are compared in full, and of two similar
 lines the later one goes.
 
@@ -27,6 +27,9 @@ from pulsewatch.llm.words import cuts, mix, text_bytes, word_hashes
 LEAST_WORDS = 5
 # Words whose frequency is known; the list only sets an order, so its bound never changes results.
 FREQUENT_COUNT, MOST_FREQUENT = 4, 500_000
+# How many of their first words similar lines must share.  Different sets with a
+# similarity of 0.8 share four words at least, so up to four may be asked for.
+SHARED_WORDS = 2
 SEEDS = mix(np.arange(7, 9, dtype=np.uint64))
 
 
@@ -63,7 +66,7 @@ def line_sets(text: pa.Array, least_words: int = LEAST_WORDS):
 
 
 def describe_lines(docs: DataFrame) -> DataFrame:
-    """Facts of each line, and words that a batch holds repeatedly.
+    """Facts of each line, and words that a partition holds repeatedly.
 
     Lines: doc_id, mark, line, node (name of the word set), size, least_0,
     least_1.  Words: word, count; the other columns are null.
@@ -85,9 +88,9 @@ def describe_lines(docs: DataFrame) -> DataFrame:
                 owner = [part.column(c).take(pa.array(row)) for c in (0, 1)]
                 yield table([*owner, number, node, np.diff(offsets), *least], 0, len(node))
                 found, counts = np.unique(words, return_counts=True)
-                keys, which = np.unique(np.concatenate([seen[0], found[counts > 1]]), return_inverse=True)
-                seen = keys, np.bincount(which, np.concatenate([seen[1], counts[counts > 1]])).astype(np.int64)
-        often = seen[1] >= FREQUENT_COUNT
+                keys, which = np.unique(np.concatenate([seen[0], found]), return_inverse=True)
+                seen = keys, np.bincount(which, np.concatenate([seen[1], counts])).astype(np.int64)
+        often = seen[1] > 1
         yield table([seen[0][often].view(np.int64), seen[1][often]], 7, int(often.sum()))
 
     return docs.select("doc_id", "mark", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
@@ -140,7 +143,7 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
                 rank = np.where(known[at] == words, ranks[at], 0)
                 order = np.argsort(line << 20 | rank, kind="stable")  # rarest first, then by hash
                 place = np.arange(len(words)) - offsets[line]
-                first = place < (size - (percent * size + 99) // 100 + 1)[line]
+                first = place < (size - (percent * size + 99) // 100 + SHARED_WORDS)[line]
                 done = np.isin(node, part.column(1).flatten().to_numpy())
                 keys, line, place = words[order][first], line[first], place[first]
                 info = (size[line] << 32 | place << 1 | done[line]).astype(np.uint64)
@@ -163,16 +166,18 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
         found, gap, at = [np.zeros((0, 2), dtype=np.int64)], 1, np.arange(len(keys))
         while len(at := at[at + gap < len(keys)]) and len(at := at[keys[at] == keys[at + gap]]):
             to = at + gap
-            most = np.minimum(size[at] - place[at], size[to] - place[to])  # if this is the first word they share
+            # If this is at most the SHARED_WORDS-th word that both have.
+            most = SHARED_WORDS - 1 + np.minimum(size[at] - place[at], size[to] - place[to])
             need = percent * (size[at] + size[to])  # shared >= need / (100 + percent)
             near = ((100 + percent) * most >= need) & ~(done[at] & done[to])
             found.append(np.stack([nodes[at[near]], nodes[to[near]]], axis=1))
             gap += 1
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs, counts = np.unique(np.concatenate(found).view("i8,i8"), return_counts=True)
+        return pa.table({"a": pairs["f0"].copy(), "b": pairs["f1"].copy(), "n": counts})
 
     told = docs.join(small_or_plain(saved(settled, "lines-settled"), 64), "mark", "left").select("text", "nodes")
-    return told.mapInArrow(run, schema).groupBy("shard").applyInArrow(match, "a long, b long").distinct()
+    pairs = told.mapInArrow(run, schema).groupBy("shard").applyInArrow(match, "a long, b long, n long")
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARED_WORDS).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -181,7 +186,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines come in the order of ``doc_id`` (nulls first), then of their place
     in the text.  Two lines are similar when the distinct words they share are
     at least ``percent`` % of all they have.  ``repeated`` lists 0-based line
-    numbers; ``n_lines`` counts lines of ``LEAST_WORDS`` words or more, and
+    numbers; ``percent`` is 80 at least; ``n_lines`` counts lines of ``LEAST_WORDS`` words or more, and
     shorter ones are never removed.
 
     ``mark`` names the pair of id and text: rows that agree in both are one
