@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.clock import ISO_INSTANT_ANY_FRACTION_PATTERN, parse_iso_instant
-from pulsewatch.functions.payload import body_text
+from pulsewatch.functions.payload import body_text, is_json, parse_object
 from pulsewatch.functions.timeutil import format_utc
 from pulsewatch.schemas import STATUS_BODY_DDL
 
@@ -55,8 +55,8 @@ def status_struct(body="body") -> Column:
     whose ``last_status_change_time``, when present, is zoned ISO text.
     """
     text = body_text(body)
-    is_object = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
-    parsed = F.from_json(text, STATUS_BODY_DDL)
+    is_object = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & is_json(text), F.lit(False))
+    parsed = parse_object(text, STATUS_BODY_DDL)
     raw_time = parsed.getField("last_status_change_time")
     change_time = parse_iso_instant(raw_time, ISO_INSTANT_ANY_FRACTION_PATTERN)
     time_ok = raw_time.isNull() | change_time.isNotNull()

@@ -26,14 +26,37 @@ def body_text(body="body") -> Column:
     return _c(body).cast("string")
 
 
+# A quote is a double quote, and NaN is no number.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _alone(text: Column) -> Column:
+    """Whether nothing but one value stands in the text, given that a value starts it."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
+def _wrapped(text: Column, kind: str) -> Column:
+    """The text read as a field of an object, which makes anything behind the value an error."""
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {kind}", STRICT_JSON).getField("v")
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The ``fields`` (as in a table definition) of a text holding one JSON object, else NULL."""
+    return F.when(F.is_valid_utf8(text) & _alone(text), _wrapped(text, f"STRUCT<{fields}>"))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value."""
+    return F.coalesce(_alone(text) & (_wrapped(text, "STRING").isNotNull() | (F.trim(text) == "null")), F.lit(False))
+
+
 def heartbeat_struct(body="body") -> Column:
     """Parse a heartbeat body into ``struct<machine_name, machine_time>``.
 
     The struct is NULL (or has NULL fields) for a NULL body, bytes that are
     not UTF-8, text that is not JSON, JSON null and non-objects.
     """
-    text = body_text(body)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, HEARTBEAT_BODY_DDL))
+    return parse_object(body_text(body), HEARTBEAT_BODY_DDL)
 
 
 def bad_beat_reason(body="body", machine_name="machine_name") -> Column:
@@ -43,12 +66,9 @@ def bad_beat_reason(body="body", machine_name="machine_name") -> Column:
         F.when(_c(machine_name).isNotNull(), F.lit(None).cast("string"))
         .when(_c(body).isNull(), F.lit(NULL_BODY))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
+        .when(~is_json(text), F.lit(NOT_JSON))
         .when(F.json_object_keys(text).isNotNull(), F.lit(NO_MACHINE_NAME))
-        .when(
-            F.try_parse_json(text).isNotNull() | F.json_array_length(text).isNotNull(),
-            F.lit(NOT_OBJECT),
-        )
-        .otherwise(F.lit(NOT_JSON))
+        .otherwise(F.lit(NOT_OBJECT))
     )
 
 
@@ -56,7 +76,7 @@ def top_level_fields(body="body") -> Column:
     """Sorted distinct top-level keys of a body holding one JSON object, else NULL."""
     text = body_text(body)
     keys = F.json_object_keys(text)
-    return F.when(F.is_valid_utf8(text) & keys.isNotNull(), F.array_sort(F.array_distinct(keys)))
+    return F.when(F.is_valid_utf8(text) & keys.isNotNull() & is_json(text), F.array_sort(F.array_distinct(keys)))
 
 
 def _c(col) -> Column:

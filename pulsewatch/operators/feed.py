@@ -1,13 +1,11 @@
 """The status feed: decoding published changes and checking, timing and folding them."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.codec import status_json, status_struct
 from pulsewatch.functions.labels import severity, status_line
 from pulsewatch.functions.timeutil import seconds_between
-from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.schemas import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY
 
 # Allowed steps between consecutive published statuses of one machine (None: no earlier change).
@@ -84,7 +82,7 @@ def status_lines(status_log: DataFrame, high_water_partition: str = "0") -> Data
         .groupBy("hub")
         .agg(F.max("sequence_number").alias("high_water"))
     )
-    joined = decoded.join(broadcast_if_small(marks), "hub", "left")
+    joined = decoded.join(marks, "hub", "left")
     return joined.select(
         "hub",
         "partition_id",
@@ -129,7 +127,6 @@ def sequence_violations(changes: DataFrame) -> DataFrame:
 
 def status_durations(changes: DataFrame) -> DataFrame:
     """Time each machine spent in each published status; the last change lasts until the feed's end."""
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     end = changes.agg(F.max("last_status_change_time")).scalar()
     nxt = F.lead("last_status_change_time").over(_feed_order())
     timed = changes.select("machine_name", "status", "last_status_change_time", nxt.alias("until"))

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, utc_date
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.heartbeats import valid_beats
-from pulsewatch.operators.joins import small_side
 from pulsewatch.streaming.upserts import read_table
 
 VERSION = "snapshot="
+STORED_BEATS = "machine_name STRING, event_time TIMESTAMP, event_date DATE, increment INT"
 
 
 def _write(df: DataFrame, path: str, version: int) -> None:
@@ -65,12 +65,10 @@ def _merge(spark, new_beats, root, version, width, timeout_seconds):
     last = read_table(spark, f"{root}/last_beats", before=version)
     history = read_table(spark, f"{root}/history", before=version)
 
-    inc_latest = new_beats.agg(F.max("event_time")).first()[0]
-    old_as_of = None if last is None else last.agg(F.max("last_beat")).first()[0]
-    candidates = [t for t in (inc_latest, old_as_of) if t is not None]
-    if not candidates:
-        raise ValueError("no valid beats yet")
-    new_as_of = max(candidates)
+    # Instants travel as microseconds, which no local time zone can shift.
+    inc_latest = new_beats.agg(F.max(micros("event_time"))).first()[0]
+    old_as_of = None if last is None else last.agg(F.max(micros("last_beat"))).first()[0]
+    new_as_of = max((t for t in (inc_latest, old_as_of) if t is not None), default=0)
 
     # Where each touched machine's history must be recomputed from.
     earliest = new_beats.groupBy("machine_name").agg(F.min("event_time").alias("earliest"))
@@ -86,30 +84,33 @@ def _merge(spark, new_beats, root, version, width, timeout_seconds):
         cuts = before.select("machine_name", F.coalesce("run_start", "earliest").alias("cut"))
         if last is not None and old_as_of is not None:
             deadline = F.timestamp_micros(micros("last_beat") + F.lit(width))
-            closing = last.where((deadline >= F.lit(old_as_of)) & (deadline < F.lit(new_as_of))).select("machine_name")
+            closing = last.where((micros(deadline) >= old_as_of) & (micros(deadline) < new_as_of)).select("machine_name")
             last_start = starts.groupBy("machine_name").agg(F.max("run_start").alias("cut"))
             closing_cuts = closing.join(last_start, "machine_name")
             cuts = cuts.unionByName(closing_cuts).groupBy("machine_name").agg(F.min("cut").alias("cut"))
-    with small_side(cuts) as cuts:
+    cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         return _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of)
+    finally:
+        cuts.unpersist()
 
 
 def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of):
-    earliest_cut = cuts.agg(F.min("cut")).first()[0]
+    earliest_cut = cuts.agg(F.min(utc_date("cut"))).first()[0]  # None when nothing changes
 
     beats_path = f"{root}/beats"
     new_rows = new_beats.withColumn("event_date", utc_date("event_time")).withColumn("increment", F.lit(int(version)))
-    if _fs_has(spark, beats_path):
+    if earliest_cut is not None and _fs_has(spark, beats_path):
         stored = (
-            spark.read.option("basePath", beats_path).parquet(beats_path)
-            .where((F.col("event_date") >= F.lit(earliest_cut.date())) & (F.col("increment") < F.lit(int(version))))
+            spark.read.schema(STORED_BEATS).option("basePath", beats_path).parquet(beats_path)
+            .where((F.col("event_date") >= F.lit(earliest_cut)) & (F.col("increment") < F.lit(int(version))))
             .select("machine_name", "event_time")
         )
         beats = stored.unionByName(new_beats)
     else:
         beats = new_beats
     redo = beats.join(cuts, "machine_name").where(F.col("event_time") >= F.col("cut")).select("machine_name", "event_time")
-    changes = R.status_changes(redo, timeout_seconds, as_of=F.lit(new_as_of))
+    changes = R.status_changes(redo, timeout_seconds, as_of=F.timestamp_micros(F.lit(new_as_of)))
     if history is None:
         merged = changes
     else:

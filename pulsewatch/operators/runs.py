@@ -20,11 +20,10 @@ run.  The work then has two levels:
    beats it sends): whether the bucket starts a run, and which run it is in.
 
 Runs are then a hash aggregate of bucket summaries.  ``as_of`` is a scalar
-subquery over the (persisted) summaries, so no single-row cross join and no
+subquery over the summaries, so no single-row cross join and no
 second pass over the log is needed.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,9 +100,6 @@ def machine_runs(
         beats = beats.where(F.col(time) <= as_of)
     summaries = bucket_summaries(beats, timeout_seconds, key, time)
     if as_of is None:
-        # The summaries feed both the runs and the latest beat time; keeping
-        # them (far fewer rows than beats) avoids scanning the log twice.
-        summaries = summaries.persist(StorageLevel.MEMORY_AND_DISK)
         as_of = summaries.agg(F.max("last_beat")).scalar()
     runs = runs_from_buckets(summaries, timeout_seconds)
     silent = F.timestamp_micros(micros("last_beat") + F.lit(width))

@@ -46,21 +46,6 @@ def neighbour_pairs(
     return inside.unionByName(across).withColumnRenamed("v", value)
 
 
-def lower_quantile(df: DataFrame, keys: list[str], value: str, numerator: int, denominator: int) -> DataFrame:
-    """Exact lower q-quantile per key, q = numerator / denominator.
-
-    The smallest value with at least q times n values at or below it.  Values
-    are first counted per distinct value, so the ordered pass sees each
-    distinct value of a key once.  Columns: ``*keys, quantile``.
-    """
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("c"))
-    w_all = Window.partitionBy(*keys)
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
-    reached = cum.where(F.col("cum") * F.lit(denominator) >= F.col("n") * F.lit(numerator))
-    return reached.groupBy(*keys).agg(F.min(value).alias("quantile"))
-
-
 def distribution_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact count, min, max, mean and lower median of ``value`` per key, in one pass.
 

@@ -1,6 +1,5 @@
 """Who sends what: per-machine volume, spread, gaps, clock skew and approximate fleet counts."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +59,9 @@ def machine_directory(beat_log: DataFrame) -> DataFrame:
 def beat_counts(beat_log: DataFrame) -> DataFrame:
     """Distinct valid positions per machine: machine_name, beats.
 
-    One row per machine; kept (memory, then disk) because the share of each
-    machine needs the total over the same counts.
+    One row per machine.
     """
-    counts = valid_positions(beat_log).groupBy("machine_name").agg(F.count("*").alias("beats"))
-    return counts.persist(StorageLevel.MEMORY_AND_DISK)
+    return valid_positions(beat_log).groupBy("machine_name").agg(F.count("*").alias("beats"))
 
 
 def hot_machines(beat_log: DataFrame, k: int = 10) -> DataFrame:

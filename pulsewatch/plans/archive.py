@@ -14,7 +14,6 @@ from pulsewatch.operators.heartbeats import (
     quarantine,
     typed_beats,
 )
-from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.plans.common import BEATS_SQL, beat_log, start_marks
 from pulsewatch.session import fresh_folder
 
@@ -206,7 +205,7 @@ FROM b JOIN t USING (batch_hour) WHERE enqueued_time <= threshold"""
 def tail_rows(beat_log_df: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows after the saved mark of their partition, and all rows of partitions without one."""
     m = marks.select("hub", "partition_id", F.col("sequence_number").alias("_mark"))
-    joined = beat_log_df.join(broadcast_if_small(m), ["hub", "partition_id"], "left")
+    joined = beat_log_df.join(m, ["hub", "partition_id"], "left")
     kept = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark")))
     return kept.select("hub", "partition_id", "sequence_number", "enqueued_time", "body", "landed_at")
 

@@ -2,14 +2,17 @@
 
 The archive keeps every message of a log as one row: its position (hub,
 partition, sequence number), the time the log accepted it and the raw body.
-Readers apply the schema instead of inferring it, so a column of the wrong
-type fails at once rather than silently changing meaning.
+Readers compare the files' own schema with the expected one, so a missing
+column or one of the wrong type fails at once rather than reading as NULL.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, START_MARKS_SCHEMA, STATUS_LOG_SCHEMA
 
+# Formats whose files name the types of their columns.
+TYPED_FORMATS = ("parquet", "orc")
+
 
 def _check_schema(df: DataFrame, expected, path: str) -> DataFrame:
     got = {f.name: f.dataType for f in df.schema.fields}
@@ -25,8 +28,10 @@ def _check_schema(df: DataFrame, expected, path: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    df = spark.read.format(fmt).schema(schema).load(path)
-    return spread(_check_schema(df, schema, path))
+    reader = spark.read.format(fmt)
+    if fmt not in TYPED_FORMATS:
+        reader = reader.schema(schema)
+    return spread(_check_schema(reader.load(path), schema, path))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

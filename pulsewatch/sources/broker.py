@@ -27,15 +27,14 @@ def envelopes_from_records(records: DataFrame) -> DataFrame:
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topics: str, starting: str = "latest") -> DataFrame:
-    """Heartbeat envelopes from a live broker topic; ``starting="latest"`` skips the backlog."""
-    records = (
+    """Records of a live broker topic, for ``envelopes_from_records``; ``starting="latest"`` skips the backlog."""
+    return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting)
         .load()
     )
-    return envelopes_from_records(records)
 
 
 def records_from_changes(changes: DataFrame, topic: str) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pulsewatch.functions.labels import severity, status_line
 from pulsewatch.functions.payload import heartbeat_struct
 from pulsewatch.operators.feed import decode_statuses
-from pulsewatch.operators.joins import broadcast_if_small
 from pulsewatch.schemas import BROKER_RECORD_SCHEMA, STATUSES
 from pulsewatch.sources.broker import envelopes_from_records, records_from_changes
 from pulsewatch.sources.archive import read_status_log
 from pulsewatch.operators.heartbeats import envelope_text
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
-from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer
+from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer, write_batch_once
 from pulsewatch.streaming.trackers import (
     heartbeat_stream,
     parse_envelopes,
@@ -25,7 +24,7 @@ from pulsewatch.streaming.trackers import (
     track_by_event_time,
     track_by_watermark,
 )
-from pulsewatch.streaming.upserts import upsert_writer
+from pulsewatch.streaming.upserts import SNAPSHOT_PREFIX, read_table, upsert_writer
 from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
 
@@ -218,6 +217,7 @@ def status_reader_writer(marks_path: str, output: str, high_water_partition: str
     The high-water mark beside each line is the last sequence number of the
     hub's partition ``high_water_partition``: the larger of the mark saved
     from the whole log at the first start and the positions read since.
+    Each batch saves the marks it reached, so they never fall.
     The marks are one row per hub, so they are broadcast.
     """
 
@@ -233,7 +233,8 @@ def status_reader_writer(marks_path: str, output: str, high_water_partition: str
 
 def _print_lines(batch: DataFrame, batch_id: int, marks_path: str, output: str, high_water_partition: str) -> None:
     spark = batch.sparkSession
-    saved = spark.read.parquet(marks_path).select("hub", "high_water")
+    advanced = read_table(spark, f"{marks_path}-read", before=batch_id)
+    saved = (spark.read.parquet(marks_path) if advanced is None else advanced).select("hub", "high_water")
     seen = (
         batch.where(F.col("partition_id") == high_water_partition)
         .groupBy("hub")
@@ -247,7 +248,8 @@ def _print_lines(batch: DataFrame, batch_id: int, marks_path: str, output: str,
         status_line("sequence_number", "high_water", "machine_name", "status", "last_status_change_time")
         .alias("line"),
     )
-    out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={int(batch_id)}")
+    write_batch_once(out, output, batch_id)
+    marks.write.mode("overwrite").parquet(f"{marks_path}-read/{SNAPSHOT_PREFIX}{int(batch_id):012d}")
 
 
 def _save_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> None:
@@ -308,7 +310,7 @@ def start_tail_reader(
         "hub", "partition_id", F.col("sequence_number").alias("_mark")
     )
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    joined = envelopes.join(broadcast_if_small(kept_marks), ["hub", "partition_id"], "left")
+    joined = envelopes.join(kept_marks, ["hub", "partition_id"], "left")
     new = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark"))).select(
         "hub", "partition_id", "sequence_number", "enqueued_time", "body", "landed_at"
     )
@@ -339,16 +341,14 @@ def broker_record_stream(spark: SparkSession, folder: str, files_per_batch: int
 def broker_writer(output: str, topic: str):
     """A ``foreachBatch`` function publishing each batch's changes as broker records.
 
-    Records of a batch land in that batch's own folder and a replayed batch
-    replaces them, so every change is delivered exactly once.  With a live
+    Records of a batch land in that batch's own folder, and a replayed batch
+    that is already complete is skipped, so every change is delivered once.  With a live
     broker, the same records go to ``format("kafka")``; keys let consumers
     drop the redeliveries a broker can produce.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records_from_changes(batch, topic).write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/batch_id={int(batch_id)}"
-        )
+        write_batch_once(records_from_changes(batch, topic), output, batch_id)
 
     return write
 
@@ -397,7 +397,7 @@ def start_live_tail(
     )
     kept = spark.read.parquet(saved)
     messages = stream_log(spark, source, STATUS_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    joined = messages.join(broadcast_if_small(kept), ["hub", "partition_id"], "left")
+    joined = messages.join(kept, ["hub", "partition_id"], "left")
     fresh = joined.where(F.col("_mark").isNull() | (F.col("sequence_number") > F.col("_mark"))).drop("_mark")
     marks_path = f"{checkpoint.rstrip('/')}-high-water"
     _save_once(spark, marks_path, lambda: _partition_marks(read_status_log(spark, source)))

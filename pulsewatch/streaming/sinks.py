@@ -1,62 +1,57 @@
-"""Idempotent micro-batch sinks: status logs in a folder and upserted tables.
+"""Micro-batch sinks that deliver every change once.
 
-Each micro-batch is written under its own ``batch_id=N`` folder with
-overwrite semantics, so a batch replayed after a failure replaces its own
-output instead of adding to it: the sink receives every change exactly once.
+Each micro-batch is written to its own ``batch_id=N`` folder.  A batch that is
+replayed after a failure is skipped if its folder is already complete, and
+replaces what a broken attempt left otherwise.  So neither a reader of the
+whole folder nor a stream that follows it sees a change twice.  An output
+folder belongs to one checkpoint, which numbers its batches.
 """
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.codec import status_json
 
 # Gap between the sequence numbers of consecutive micro-batches in one log partition.
-BATCH_SEQUENCE_STRIDE = 1_000_000_000
+BATCH_SEQUENCE_STRIDE = 100_000_000_000
 
 
-def number_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add ``position`` 1..n within each ``group``, rising with ``order``.
+def write_batch_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch to its folder under ``path`` unless a complete copy is there."""
+    spark, folder = rows.sparkSession, f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        rows.write.mode("overwrite").parquet(folder)
 
-    Rows are range-partitioned by (group, order), so one group may span
-    several tasks; each task numbers its rows locally and a small table of
-    per-task counts (groups x tasks rows) gives the offsets.  No group is
-    numbered in a single task.  The ordering must be unique within a group
-    and ``df`` stable (cached or read from files), so that both uses of the
-    numbered rows see the same task layout.
-    """
-    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    tagged = ranged.withColumn("_task", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
-    spans = tagged.groupBy(group, "_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(group, "_task", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    # One row per group and task: bounded by the number of tasks times groups.
-    numbered = tagged.join(F.broadcast(offsets), [group, "_task"])
-    position = F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)
-    return numbered.withColumn("position", position).drop("_task", "_id", "_first", "_before")
 
+def number_within(df: DataFrame, group: str, order: list[str], bucket: Column) -> DataFrame:
+    """Add ``position`` 1..n within each ``group``, rising with ``order``.
 
-# Batches with at most this many changes are numbered in one ordered pass per log partition.
-SMALL_BATCH_ROWS = 200_000
+    ``bucket`` must rise with ``order`` and cut a group into parts that one
+    task can sort.  Rows per bucket (a small table) give each bucket's first
+    position, so no group is numbered in a single task, and positions depend
+    on the rows alone, not on how Spark spreads them.
+    """
+    placed = df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-(1 << 63))))
+    sizes = placed.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_part")).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_group", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    located = placed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_part")))
+    own = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
+    return located.withColumn("position", F.col("_before") + own).drop("_group", "_part", "_bucket", "_before")
 
 
-def status_messages(
-    changes: DataFrame, batch_id: int, hub: str = "status", partitions: int = 4, small: bool = False
-) -> DataFrame:
+def status_messages(changes: DataFrame, batch_id: int, hub: str = "status", partitions: int = 4) -> DataFrame:
     """Changes of one micro-batch as status log messages (plus their typed columns).
 
     A machine always lands in the same log partition, so its changes stay in
     order there; sequence numbers rise with the batch and, within it, with
-    the change time.  ``small`` batches are numbered with one window per log
-    partition; larger ones with ``number_within``, spread over many tasks.
+    the change time.
     """
     partition = F.pmod(F.xxhash64("machine_name"), F.lit(int(partitions))).cast("string")
-    order = ["change_time", "machine_name", "status"]
     keyed = changes.withColumn("partition_id", partition)
-    if small:
-        keyed = keyed.withColumn("position", F.row_number().over(Window.partitionBy("partition_id").orderBy(*order)))
-    else:
-        keyed = number_within(keyed, "partition_id", order)
+    seconds = F.floor(F.unix_micros("change_time") / 1_000_000)
+    keyed = number_within(keyed, "partition_id", ["change_time", "machine_name", "status"], seconds)
     return keyed.select(
         F.lit(hub).alias("hub"),
         "partition_id",
@@ -71,11 +66,9 @@ def status_log_writer(path: str, hub: str = "status", partitions: int = 4):
     """A ``foreachBatch`` function appending each batch's changes to a status log folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = batch.persist()  # a batch's stateful rows are computed once
         try:
-            small = kept.count() <= SMALL_BATCH_ROWS
-            messages = status_messages(kept, batch_id, hub, partitions, small=small)
-            messages.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+            write_batch_once(status_messages(kept, batch_id, hub, partitions), path, batch_id)
         finally:
             kept.unpersist()
 
@@ -86,6 +79,6 @@ def batch_folder_writer(path: str):
     """A ``foreachBatch`` function writing each batch as it is, one folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+        write_batch_once(batch, path, batch_id)
 
     return write

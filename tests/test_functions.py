@@ -142,3 +142,19 @@ def test_severity_and_line(spark):
 def test_parse_iso_rejects_bad_offsets(spark):
     df = spark.createDataFrame([("2026-03-02T10:00:01+0100",), ("2026-03-02T10:00:01z",)], "t string")
     assert [r.u for r in df.select(parse_iso_instant("t").alias("u")).collect()] == [None, None]
+
+
+def test_text_around_a_value_is_not_json(spark):
+    # Made-up broken bodies.
+    bad = [
+        '{"machine_name":"m1"} trailing', '{"machine_name":"m1"}{"machine_name":"m2"}', "{'machine_name':'m1'}",
+        '{"machine_name":NaN}', "[1] x", "42 x", '{"machine_name":"m1"},"w":{}',
+    ]
+    good = ['{"machine_name":"m1"}', ' {"machine_name" : "m1", "x": [1, {"y": null}]} ']
+    df = spark.createDataFrame([(b.encode(),) for b in bad + good], "body binary")
+    df = df.withColumn("machine_name", heartbeat_struct("body").getField("machine_name"))
+    rows = df.select("machine_name", bad_beat_reason().alias("reason"), top_level_fields().alias("fields")).collect()
+    assert [r.machine_name for r in rows] == [None] * len(bad) + ["m1"] * 2
+    assert [r.reason for r in rows] == ["not_json"] * len(bad) + [None] * 2
+    assert [r.fields for r in rows[: len(bad)]] == [None] * len(bad)
+    assert not any(r.d for r in df.limit(len(bad)).select(status_struct("body").getField("decodes").alias("d")).collect())

@@ -5,8 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from pulsewatch.operators.heartbeats import valid_beats
+from pulsewatch.operators.incremental import merge_increment
+from pulsewatch.operators.runs import status_changes
 from pulsewatch.operators import runs as R
-from pulsewatch.operators.sequences import lower_quantile, neighbour_pairs
+from pulsewatch.operators.sequences import neighbour_pairs
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -117,10 +120,6 @@ def test_neighbour_pairs_and_median_match_brute_force(spark):
         vs = sorted({v for kk, v in rows if kk == k})
         want += [(k, a, b) for a, b in zip(vs, vs[1:])]
     assert got == sorted(want)
-    med = {r.k: r.quantile for r in lower_quantile(df, ["k"], "v", 1, 2).collect()}
-    for k in {k for k, _ in rows}:
-        vs = sorted(v for kk, v in rows if kk == k)
-        assert med[k] == vs[(len(vs) + 1) // 2 - 1]
 
 
 def test_published_order_of_statuses_on_odd_rows(spark, data_root):
@@ -170,3 +169,23 @@ def test_incremental_merge_matches_full_rebuild(spark):
     want = sorted(tuple(r) for r in full.select("machine_name", "change_time", "status", "run_start").collect())
     assert first_pass == want
     assert sorted(tuple(r) for r in again.select(*full.columns).collect()) == want
+
+
+def test_increments_without_readable_beats_and_far_zones(spark, tmp_path):
+    at = lambda h: dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc)
+    rows = lambda *beats: spark.createDataFrame(
+        [("h", "0", i, t, body, t) for i, (t, body) in enumerate(beats)],
+        "hub string, partition_id string, sequence_number long, enqueued_time timestamp, body binary, landed_at timestamp",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        beat = b'{"machine_name":"m"}'
+        steps = [[(at(19), b"unreadable")], [(at(20), beat)], [(at(21), b"unreadable")], [(at(22), beat)]]
+        for version, step in enumerate(steps):
+            history = merge_increment(spark, rows(*step), str(tmp_path), version)
+        whole = status_changes(valid_beats(rows(*[b for s in steps for b in s])).select("machine_name", "event_time"))
+        assert sorted(map(tuple, history.collect())) == sorted(map(tuple, whole.collect()))
+        assert history.count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

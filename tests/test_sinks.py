@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pulsewatch.operators.feed import decode_statuses, encode_statuses
 from pulsewatch.operators.heartbeats import parse_heartbeats
 from pulsewatch.schemas import STATUS_LOG_SCHEMA
+from pulsewatch.sources.archive import read_beat_log
 from pulsewatch.sources.broker import envelopes_from_records, records_from_changes
-from pulsewatch.sources.publish import heartbeat_messages
+from pulsewatch.sources.publish import heartbeat_messages, publish_heartbeats
+from pulsewatch.streaming.sinks import BATCH_SEQUENCE_STRIDE, status_messages, write_batch_once
 from pulsewatch.streaming.upserts import read_table, upsert_writer
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -96,12 +98,44 @@ def test_broker_mapping(spark):
     assert bytes(rec.value) == b'{"machine_name":"a","last_status_change_time":"2026-03-02T10:00:00.000Z","status":"Healthy"}'
 
 
-def test_number_within_groups(spark):
-    from pulsewatch.streaming.sinks import number_within
+def test_positions_are_unique_in_a_large_batch(spark):
+    changes = spark.range(1_000_000).select(
+        F.concat(F.lit("m"), F.col("id") % 5000).alias("machine_name"),
+        F.timestamp_millis(F.lit(1_772_000_000_000) + F.col("id") % 600_000).alias("change_time"),
+        F.lit("Healthy").alias("status"),
+    )
+    numbers = status_messages(changes, 3).groupBy("partition_id").agg(
+        F.count("*").alias("n"),
+        F.countDistinct("sequence_number").alias("distinct"),
+        (F.min("sequence_number") - 3 * BATCH_SEQUENCE_STRIDE).alias("first"),
+        (F.max("sequence_number") - 3 * BATCH_SEQUENCE_STRIDE).alias("last"),
+    )
+    rows = numbers.collect()
+    assert sum(r.n for r in rows) == 1_000_000
+    assert all((r.distinct, r["first"], r.last) == (r.n, 1, r.n) for r in rows)
+
+
+def test_replayed_batch_adds_no_files(spark, tmp_path):
+    rows = spark.createDataFrame([(1,)], "v int")
+    write_batch_once(rows, str(tmp_path), 0)
+    before = sorted(p.name for p in tmp_path.rglob("*.parquet"))
+    write_batch_once(rows, str(tmp_path), 0)
+    assert sorted(p.name for p in tmp_path.rglob("*.parquet")) == before
+
+
+def test_publishing_twice_keeps_both(spark, tmp_path):
+    beats = spark.createDataFrame(
+        [("m", _t(i), _t(i), "src", "0", i) for i in range(5)],
+        "machine_name string, event_time timestamp, landed_at timestamp, source_hub string, "
+        "source_partition_id string, source_sequence_number long",
+    )
+    for _ in range(2):
+        publish_heartbeats(beats, str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert log.count() == 10 and log.select("partition_id", "sequence_number").distinct().count() == 10
+
 
-    rows = [(f"g{i % 3}", i * 7 % 101) for i in range(300)]
-    df = spark.createDataFrame(rows, "g string, v long").repartition(7)
-    got = number_within(df, "g", ["v"]).collect()
-    for g in {r.g for r in got}:
-        mine = sorted((r.v, r.position) for r in got if r.g == g)
-        assert [p for _, p in mine] == list(range(1, len(mine) + 1))
+def test_a_log_without_a_column_is_refused(spark, tmp_path):
+    spark.createDataFrame([("h", "0", 1)], "hub string, partition_id string, sequence_number long").write.parquet(str(tmp_path / "log"))
+    with pytest.raises(ValueError, match="enqueued_time"):
+        read_beat_log(spark, str(tmp_path / "log"))
