@@ -70,9 +70,12 @@ def frequent_lines(keyed: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE
 
     ``keyed`` has an array column ``keys`` with each document's line keys.
     Copies of one document, near copies mostly included, count once: they are
-    told by having the same least key.
+    told by the least key among their other lines.
     """
-    families = keyed.select(F.array_min("keys").alias("family"), F.explode(F.array_distinct("keys")).alias("key")).distinct()
+    lines = keyed.select(F.sort_array(F.array_distinct("keys")).alias("keys"))
+    lines = lines.select(F.get("keys", F.lit(0)).alias("least"), F.get("keys", F.lit(1)).alias("next"), F.explode("keys").alias("key"))
+    family = F.when(F.col("key") == F.col("least"), F.col("next")).otherwise(F.col("least")).alias("family")
+    families = lines.select("key", family).distinct()
     return families.groupBy("key").count().where(F.col("count") > max_documents).select("key")
 
 
