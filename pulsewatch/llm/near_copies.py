@@ -10,10 +10,9 @@ document by document.
    them; those found similar form the groups.  However large a family of
    copies is, each copy is compared a few times.
 2. Of a document's n shingles, a similar one shares at least 85 % (at the
-   default threshold), hence one of the first n - 0.85 n + 1 in any fixed
-   order.  Frequent shingles come last in that order, so common passages
+   default threshold), hence k of the first n - 0.85 n + k in any fixed order.  Frequent shingles come last in that order, so common passages
    hardly ever make candidates.
-3. Groups with a shingle in common are opened: their documents of similar size
+3. Groups with k shingles in common are opened: their documents of similar size
    are compared on the whole sets.
 """
 
@@ -32,6 +31,8 @@ from pulsewatch.llm.words import LOWER, cuts, mix, window_hashes, word_hashes
 LEAST_HASHES = 4
 # Shingles known to be frequent; the list only sets an order, so its bound never changes results.
 FREQUENT_COUNT, MOST_FREQUENT = 8, 500_000
+# The k above. Different sets with a similarity of 0.8 share four shingles at least.
+SHARED_SHINGLES = 4
 # Stands for a null doc_id in joins.
 NO_ID = -(1 << 63)
 
@@ -95,7 +96,10 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the documents in ``wanted`` (doc_id): node, size, shingles."""
+    """Shingle sets of the documents in ``wanted`` (doc_id): node, size, shingles.
+
+    Documents that share an id may give a set twice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +108,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([*columns, pa.array([pack(s) for s in sets.values()], pa.binary())], ["node", "size", "shingles"])
 
     chosen = docs.join(small_or_plain(wanted, 8), "doc_id", "left_semi").select("doc_id", "text")
-    return chosen.mapInArrow(run, "node long, size long, shingles binary").dropDuplicates(["node"])
+    return chosen.mapInArrow(run, "node long, size long, shingles binary")
 
 
 def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,7 +160,7 @@ def matrix_rows(docs: DataFrame, groups: DataFrame, frequent: np.ndarray, width:
                 if len(s):
                     late = maybe[s & np.uint64(len(maybe) - 1)]
                     late[late] = among(s[late], known)
-                    first = len(s) - (percent * len(s) + 99) // 100 + 1
+                    first = len(s) - (percent * len(s) + 99) // 100 + SHARED_SHINGLES
                     keys.append(np.concatenate([s[~late][:first], s[late][: max(0, first - int((~late).sum()))]]))
                     name = set_name(s)
                     owners.append(np.full(len(keys[-1]), group if name == node else name, dtype=np.int64))
@@ -182,7 +186,7 @@ def matrix_rows(docs: DataFrame, groups: DataFrame, frequent: np.ndarray, width:
 
 
 def groups_to_open(matrix: DataFrame) -> DataFrame:
-    """Pairs of groups (g, h), g < h, that share a shingle of the matrix."""
+    """Pairs of groups (g, h), g < h, that share ``SHARED_SHINGLES`` shingles of the matrix."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -197,10 +201,12 @@ def groups_to_open(matrix: DataFrame) -> DataFrame:
             left.append(owners[at])
             right.append(owners[at + gap])
             gap += 1
-        pairs = np.unique(np.rec.fromarrays([np.concatenate(left), np.concatenate(right)], names="g,h"))
-        return pa.table({"g": np.ascontiguousarray(pairs.g), "h": np.ascontiguousarray(pairs.h)})
+        both = np.rec.fromarrays([np.concatenate(left), np.concatenate(right)], names="g,h")
+        pairs, counts = np.unique(both, return_counts=True)
+        return pa.table({"g": np.ascontiguousarray(pairs["g"]), "h": np.ascontiguousarray(pairs["h"]), "n": counts})
 
-    return matrix.groupBy("shard").applyInArrow(run, "g long, h long").distinct()
+    shared = matrix.groupBy("shard").applyInArrow(run, "g long, h long, n long").groupBy("g", "h").agg(F.sum("n").alias("n"))
+    return shared.where(F.col("n") >= SHARED_SHINGLES).select("g", "h")
 
 
 def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -209,7 +215,7 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     Texts are compared by their distinct shingles of ``width`` words, A-Z
     taken as a-z; a text with fewer words is one shingle.  Two documents are
     linked when their shared shingles are at least ``percent`` % of all they
-    have.  Columns: doc_id, n_shingles, component_id (the smallest doc_id
+    have; ``percent`` is 80 at least.  Columns: doc_id, n_shingles, component_id (the smallest doc_id
     that links lead to, itself included).
 
     Texts without words (null, empty, blank) are linked with nothing.

@@ -49,7 +49,9 @@ def test_mix_meets_targets(docs):
 
 
 def test_rules_reject_lines_that_everyone_has(spark):
-    own = F.concat_ws(" ", *[F.concat(F.lit(f"w{k}x"), F.col("id")) for k in range(12)])
+    # Digits don't tell lines apart, so the texts differ in letters.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    own = F.concat_ws(" ", *[F.concat(letters, F.lit(k)) for k in "klmnopqrstuv"])
     common = F.lit("Subscribe to our newsletter for more of the same every day of the week")
     rows = spark.range(80).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 60, F.concat_ws("\n", own, common)).otherwise(common).alias("text"), F.lit("h").alias("source")
