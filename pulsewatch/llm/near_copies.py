@@ -6,20 +6,27 @@ similar pair if they share one of the shingles that such a pair must share, so
 the matrix needs just those, and only groups that pass are opened and compared
 document by document.
 
-1. Documents with a common least hash value are compared with the smallest of
-   them; those found similar form the groups.  However large a family of
-   copies is, each copy is compared a few times.
+1. Documents with a common least hash value are compared with the plainest of
+   them, the one with the smallest share of rare shingles; those found similar
+   form the groups.  However large a family of copies is, each copy is compared
+   a few times, and with the text that most of the family derives from.
 2. Of a document's n shingles, a similar one shares at least 85 % (at the
-   default threshold), hence k of the first n - 0.85 n + k in any fixed order.  Frequent shingles come last in that order, so common passages
-   hardly ever make candidates.
-3. Groups with k shingles in common are opened: their documents of similar size
-   are compared on the whole sets.
+   default threshold), hence k of the first n - 0.85 n + k in any fixed order.
+   Frequent shingles come last in that order, so common passages hardly ever
+   make candidates.
+3. A shingle's place in that order also bounds how many shingles two documents
+   can share from there on.  The matrix keeps the loosest such bound of each
+   group.  A copy too far from its family's plainest text has many rare
+   shingles first, so its bound keeps the family's group closed.
+4. Groups with k shingles in common within the bounds are opened: their
+   documents of similar size are compared on the whole sets.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +102,33 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+class Frequent:
+    """The frequent shingles of a corpus, for asking which of a set's shingles are among them."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.known = np.sort(shingles)
+        self.maybe = np.zeros(1 << 22, dtype=bool)  # answers most questions without a search
+        self.maybe[self.known & np.uint64(len(self.maybe) - 1)] = True
+
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        found = self.maybe[shingles & np.uint64(len(self.maybe) - 1)]
+        found[found] = among(shingles[found], self.known)
+        return found
+
+
+def rare_shares(docs: DataFrame, wanted: DataFrame, frequent: Broadcast, width: int) -> DataFrame:
+    """The share of rare shingles in the sets of the documents in ``wanted`` (doc_id): node, rare."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Frequent(frequent.value)
+        for batch in batches:
+            sets = [s for s in shingle_sets(batch.column(0), width) if len(s)]
+            rare = [1 - float(known.holds(s).mean()) for s in sets]
+            yield pa.record_batch([pa.array(map(set_name, sets), pa.int64()), pa.array(rare, pa.float64())], ["node", "rare"])
+
+    return docs.join(small_or_plain(wanted, 8), "doc_id", "left_semi").select("text").mapInArrow(run, "node long, rare double")
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Shingle sets of the documents in ``wanted`` (doc_id): node, size, shingles.
 
@@ -145,61 +179,66 @@ def sizes_allow(a: str, b: str, percent: int):
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def matrix_rows(docs: DataFrame, groups: DataFrame, frequent: np.ndarray, width: int, percent: int, shards: int) -> DataFrame:
-    """The shingle-group matrix: per shard, packed shingles and the groups that use them."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "shard int, size long, shingles binary, groups binary"
+def group_cells(keys: np.ndarray, groups: np.ndarray, rest: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry per shingle and group, in this order, with the greatest ``rest`` and the least ``size``."""
+    order = np.lexsort((groups, keys))
+    keys, groups = keys[order], groups[order]
+    heads = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])]))
+    return keys[heads], groups[heads], np.maximum.reduceat(rest[order], heads), np.minimum.reduceat(size[order], heads)
+
+
+def matrix_rows(docs: DataFrame, groups: DataFrame, frequent: Broadcast, width: int, percent: int, shards: int) -> DataFrame:
+    """The shingle-group matrix: per shard, packed shingles, the groups that use them, and bounds.
+
+    A bound holds how many shingles a document of the group has from this one
+    on (upper half), and the size of its smallest document (lower half).
+    """
+    schema = "shard int, size long, shingles binary, groups binary, bounds binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.sort(shared.value)
-        maybe = np.zeros(1 << 22, dtype=bool)
-        maybe[known & np.uint64(len(maybe) - 1)] = True
+        known = Frequent(frequent.value)
         for batch in batches:
-            keys, owners = [], []
+            parts = []
             for s, node, group in zip(shingle_sets(batch.column(0), width), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 if len(s):
-                    late = maybe[s & np.uint64(len(maybe) - 1)]
-                    late[late] = among(s[late], known)
+                    late = known.holds(s)
                     first = len(s) - (percent * len(s) + 99) // 100 + SHARED_SHINGLES
-                    keys.append(np.concatenate([s[~late][:first], s[late][: max(0, first - int((~late).sum()))]]))
+                    keys = np.concatenate([s[~late][:first], s[late][: max(0, first - int((~late).sum()))]])
                     name = set_name(s)
-                    owners.append(np.full(len(keys[-1]), group if name == node else name, dtype=np.int64))
-            if not keys:
+                    owner = group if name == node else name
+                    parts.append((keys, np.full(len(keys), owner), len(s) - np.arange(len(keys)), np.full(len(keys), len(s))))
+            if not parts:
                 continue
-            cells = np.unique(np.rec.fromarrays([np.concatenate(keys), np.concatenate(owners)], names="key,owner"))
-            shard = (cells.key % np.uint64(shards)).astype(np.int64)
+            keys, owners, rest, size = group_cells(*map(np.concatenate, zip(*parts)))
+            bounds = rest << 32 | size
+            shard = (keys % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
-            yield pa.record_batch(
-                [
-                    pa.array([int(shard[p[0]]) for p in parts], pa.int32()),
-                    pa.array([len(p) for p in parts], pa.int64()),
-                    pa.array([pack(np.ascontiguousarray(cells.key[p])) for p in parts], pa.binary()),
-                    pa.array([pack(np.ascontiguousarray(cells.owner[p])) for p in parts], pa.binary()),
-                ],
-                ["shard", "size", "shingles", "groups"],
-            )
+            dealt = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+            heads = [pa.array([int(shard[p[0]]) for p in dealt], pa.int32()), pa.array([len(p) for p in dealt], pa.int64())]
+            packed = [pa.array([pack(x[p]) for p in dealt], pa.binary()) for x in (keys, owners, bounds)]
+            yield pa.record_batch([*heads, *packed], ["shard", "size", "shingles", "groups", "bounds"])
 
     placed = docs.join(small_or_plain(groups, 24), "doc_id", "left").select("text", "node", "component")
     return placed.mapInArrow(run, schema)
 
 
-def groups_to_open(matrix: DataFrame) -> DataFrame:
-    """Pairs of groups (g, h), g < h, that share ``SHARED_SHINGLES`` shingles of the matrix."""
+def groups_to_open(matrix: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (g, h), g < h, that share ``SHARED_SHINGLES`` shingles of the matrix within their bounds."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         keys = np.concatenate([unpack(r["shingles"], r["size"]) for r in rows])
-        owners = np.concatenate([unpack(r["groups"], r["size"], np.int64) for r in rows])
-        order = np.lexsort((owners, keys))
-        keys, owners = keys[order], owners[order]
-        fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])])
-        keys, owners = keys[fresh], owners[fresh]
+        owners, bounds = (np.concatenate([unpack(r[c], r["size"], np.int64) for r in rows]) for c in ("groups", "bounds"))
+        keys, owners, rest, size = group_cells(keys, owners, bounds >> 32, bounds & 0xFFFFFFFF)
         left, right, gap, at = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 1, np.arange(len(keys))
         while len(at := at[at + gap < len(keys)]) and len(at := at[keys[at] == keys[at + gap]]):
-            left.append(owners[at])
-            right.append(owners[at + gap])
+            to = at + gap
+            # What two documents can share if this is at most the SHARED_SHINGLES-th shingle that both have.
+            most = SHARED_SHINGLES - 1 + np.minimum(rest[at], rest[to])
+            near = (100 + percent) * most >= percent * (size[at] + size[to])
+            left.append(owners[at[near]])
+            right.append(owners[to[near]])
             gap += 1
         both = np.rec.fromarrays([np.concatenate(left), np.concatenate(right)], names="g,h")
         pairs, counts = np.unique(both, return_counts=True)
@@ -229,20 +268,24 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     nodes = saved(nodes, "near-copies-nodes")
     often = described.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= FREQUENT_COUNT)
     frequent = often.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
-    frequent = frequent.column(0).to_numpy().view(np.uint64)
+    frequent = spark.sparkContext.broadcast(frequent.column(0).to_numpy().view(np.uint64))
 
-    # Groups: compare every set with the first one that has the same least hash value.
+    # Groups: compare every set with the plainest one that has the same least hash value.
+    ids = nodes.select("node", "doc_id")
     members = nodes.select("node", "size", F.posexplode("least"))
-    firsts = members.groupBy("pos", "col").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = members.groupBy("pos", "col").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = saved(members.join(shared, ["pos", "col"]), "near-copies-members")
+    wanted = saved(members.select("node").distinct().join(ids, "node").select("doc_id"), "near-copies-wanted")
+    rare = saved(rare_shares(owned, wanted, frequent, width).groupBy("node").agg(F.min("rare").alias("rare")), "near-copies-rare")
+    firsts = members.join(rare, "node").groupBy("pos", "col").agg(F.min(F.struct("rare", "node", "size")).alias("first"))
     pairs = members.join(firsts, ["pos", "col"]).where(F.col("node") != F.col("first.node")).select("node", "size", "first.node", "first.size")
     pairs = pairs.toDF("a", "a_size", "b", "b_size").where(sizes_allow("a_size", "b_size", percent)).select("a", "b").distinct()
-    ids = nodes.select("node", "doc_id")
     links = saved(similar_pairs(owned, ids, pairs, width, percent), "near-copies-links")
     groups = saved(components(links).join(nodes.select("node", "doc_id", "size"), "node"), "near-copies-groups")
 
     # Open the groups that can hold a similar pair, and compare their members.
     matrix = matrix_rows(owned, groups.select("doc_id", "node", "component"), frequent, width, percent, shard_count(spark))
-    open_groups = saved(groups_to_open(matrix), "near-copies-open")
+    open_groups = saved(groups_to_open(matrix, percent), "near-copies-open")
     grouped = nodes.join(groups.select("node", "component"), "node", "left").select(F.coalesce("component", "node").alias("group"), "node", "size")
     side = lambda g, k: grouped.toDF(g, k, f"{k}_size")
     opened = open_groups.join(side("g", "a"), "g").join(side("h", "b"), "h").where(sizes_allow("a_size", "b_size", percent)).select("a", "b").distinct()
