@@ -45,8 +45,9 @@ def bucket_summaries(
 ) -> DataFrame:
     """Per (key, bucket of width ``timeout``): first, second and last distinct beat, and their number."""
     width = _timeout_micros(timeout_seconds)
-    b = beats.select(F.col(key).alias("key"), F.col(time).alias("t")).withColumn("bucket", bucket_of("t", width))
-    ranked = b.withColumn("r", F.dense_rank().over(Window.partitionBy("key", "bucket").orderBy("t")))
+    # Many hosts can share a name and beat at the same time; repeats go before the sort.
+    b = beats.select(F.col(key).alias("key"), F.col(time).alias("t")).distinct().withColumn("bucket", bucket_of("t", width))
+    ranked = b.withColumn("r", F.row_number().over(Window.partitionBy("key", "bucket").orderBy("t")))
     return ranked.groupBy("key", "bucket").agg(
         F.min("t").alias("first_beat"),
         F.min(F.when(F.col("r") == 2, F.col("t"))).alias("second_beat"),

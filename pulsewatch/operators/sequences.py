@@ -26,12 +26,12 @@ def neighbour_pairs(
     (microseconds for timestamps).
     """
     number = _numeric(F.col("v"), is_time)
-    d = df.select(*keys, F.col(value).alias("v")).withColumn(
+    d = df.select(*keys, F.col(value).alias("v")).distinct().withColumn(
         "bucket", (floor_multiple(number, bucket_width) / F.lit(int(bucket_width))).cast("long")
     )
     w = Window.partitionBy(*keys, "bucket").orderBy("v")
     ordered = d.withColumn("prev", F.lag("v").over(w))
-    inside = ordered.where(F.col("prev").isNotNull() & (F.col("prev") < F.col("v"))).select(*keys, "prev", "v")
+    inside = ordered.where(F.col("prev").isNotNull()).select(*keys, "prev", "v")
     # The summaries read the window's output too, so both branches share one
     # shuffle (Spark reuses the exchange) and the input is scanned once.
     summaries = ordered.groupBy(*keys, "bucket").agg(
@@ -46,22 +46,37 @@ def neighbour_pairs(
     return inside.unionByName(across).withColumnRenamed("v", value)
 
 
-def distribution_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact count, min, max, mean and lower median of ``value`` per key, in one pass.
+def distribution_stats(df: DataFrame, keys: list[str], value: str, range_width: float = 1.0) -> DataFrame:
+    """Exact count, min, max, mean and lower median of ``value`` per key.
 
-    Values are counted per distinct value first (a hash aggregate, combined
-    map-side), and one ordered pass over each key's distinct values gives
-    the running count for the median.  Columns: ``*keys, n, min, max, mean,
-    median``.
+    Values are counted per distinct value, then per range of ``range_width``.
+    The ranges' counts tell in which one a key's median lies, and only that
+    range's values are sorted.  Columns: ``*keys, n, min, max, mean, median``.
+    ``keys`` and ``value`` must not be null.
     """
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("c"))
-    w_all = Window.partitionBy(*keys)
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
-    return cum.groupBy(*keys).agg(
-        F.sum("c").alias("n"),
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("c")).withColumn("range", F.floor(F.col(value) / F.lit(range_width)))
+    ranges = counts.groupBy(*keys, "range").agg(
+        F.sum("c").alias("c"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        (F.sum(F.col(value) * F.col("c")) / F.sum("c")).alias("mean"),
-        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col(value))).alias("median"),
+        F.sum(F.col(value) * F.col("c")).alias("total"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumn("cum", F.sum("c").over(in_order)).withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
+    # The first range that reaches half of the count holds the median.
+    middle = F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.struct("range", (F.col("cum") - F.col("c")).alias("before"))))
+    stats = ranges.groupBy(*keys).agg(
+        F.sum("c").alias("n"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        (F.sum("total") / F.sum("c")).alias("mean"),
+        middle.alias("middle"),
+    )
+    stats = stats.select(*keys, "n", "min", "max", "mean", "middle.range", "middle.before")
+    within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.join(stats, [*keys, "range"]).withColumn("cum", F.col("before") + F.sum("c").over(within))
+    return (
+        reached.where(F.col("cum") * 2 >= F.col("n"))
+        .groupBy(*keys, "n", "min", "max", "mean")
+        .agg(F.min(value).alias("median"))
     )

@@ -94,9 +94,8 @@ def distinct_machines_per_hub_hour(beat_log: DataFrame) -> DataFrame:
 def live_machines_sliding(beat_log: DataFrame, length_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
     """Distinct machines and beats in each window of ``length_minutes``, sliding by ``slide_minutes``.
 
-    Beats are counted once per minute slot (positions are additive), and
-    machines are first reduced to distinct (machine, slot) pairs; only those
-    pairs, not every beat, are copied into the windows that contain them.
+    Beats are counted per machine and slot first; only these counts, not
+    every beat, are copied into the windows that contain them.
     """
     if length_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
@@ -108,20 +107,14 @@ def live_machines_sliding(beat_log: DataFrame, length_minutes: int = 5, slide_mi
         back = F.expr(f"INTERVAL {(steps - 1) * slide} SECONDS")
         return F.explode(F.sequence(slot - back, slot, F.expr(f"INTERVAL {slide} SECONDS")))
 
-    per_slot = beats.groupBy("slot").agg(F.count("*").alias("n"))
-    beat_windows = (
-        per_slot.select(windows_of(F.col("slot")).alias("window_start"), "n")
-        .groupBy("window_start")
-        .agg(F.sum("n").alias("beats"))
+    per_slot = beats.groupBy("machine_name", "slot").agg(F.count("*").alias("n"))
+    per_machine = (
+        per_slot.select("machine_name", windows_of(F.col("slot")).alias("window_start"), "n")
+        .groupBy("window_start", "machine_name")
+        .agg(F.sum("n").alias("n"))
     )
-    pairs = beats.select("machine_name", "slot").distinct()
-    machine_windows = (
-        pairs.select("machine_name", windows_of(F.col("slot")).alias("window_start"))
-        .groupBy("window_start")
-        .agg(F.countDistinct("machine_name").alias("machines"))
-    )
-    joined = machine_windows.join(beat_windows, "window_start")
-    return joined.select(
+    windows = per_machine.groupBy("window_start").agg(F.count("*").alias("machines"), F.sum("n").alias("beats"))
+    return windows.select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {length_minutes * 60} SECONDS")).alias("window_end"),
         "machines",
@@ -172,12 +165,14 @@ def partition_balance(beat_log: DataFrame) -> DataFrame:
 
 
 def name_variants(beat_log: DataFrame) -> DataFrame:
-    """Machines reporting under several spellings of one name (case, surrounding blanks)."""
-    parsed = with_heartbeat(beat_log).where(F.col("machine_name").isNotNull())
+    """Machines reporting under several spellings of one name (case, surrounding blanks).
+
+    Beats are counted per exact name first, so only names are gathered.
+    """
     normal = F.lower(F.regexp_replace("machine_name", r"(?U)^\s+|\s+$", ""))
-    per = parsed.groupBy(normal.alias("normal_name")).agg(
-        F.array_sort(F.collect_set("machine_name")).alias("spellings"),
-        F.countDistinct(*POSITION).alias("beats"),
+    per = beat_counts(beat_log).groupBy(normal.alias("normal_name")).agg(
+        F.array_sort(F.collect_list("machine_name")).alias("spellings"),
+        F.sum("beats").alias("beats"),
     )
     return per.where(F.size("spellings") >= 2)
 
