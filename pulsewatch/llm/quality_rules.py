@@ -65,18 +65,19 @@ def line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host.isNull(), F.coalesce(host, F.lit("")), plain)
 
 
+def text_id(text: Column) -> Column:
+    """One number for a text; exact copies share it, whatever their spacing."""
+    return F.xxhash64(F.regexp_replace(text, SPACES, " "))
+
+
 def frequent_lines(keyed: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
     """Keys of lines that more than ``max_documents`` different documents of a host hold.
 
-    ``keyed`` has an array column ``keys`` with each document's line keys.
-    Copies of one document, near copies mostly included, count once: they are
-    told by the least key among their other lines.
+    ``keyed`` has each document's line keys in the array column ``keys`` and
+    its ``text_id``.  Exact copies of a document count once.
     """
-    lines = keyed.select(F.sort_array(F.array_distinct("keys")).alias("keys"))
-    lines = lines.select(F.get("keys", F.lit(0)).alias("least"), F.get("keys", F.lit(1)).alias("next"), F.explode("keys").alias("key"))
-    family = F.when(F.col("key") == F.col("least"), F.col("next")).otherwise(F.col("least")).alias("family")
-    families = lines.select("key", family).distinct()
-    return families.groupBy("key").count().where(F.col("count") > max_documents).select("key")
+    lines = keyed.select("text_id", F.explode(F.array_distinct("keys")).alias("key")).distinct()
+    return lines.groupBy("key").count().where(F.col("count") > max_documents).select("key")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
@@ -96,6 +97,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         *[c.alias(name) for name, c in text_measures(text).items()],
+        text_id(text).alias("text_id"),
         let(lines, lambda x: F.transform(x, lambda line: line_key(F.col(host), line))).alias("keys"),
         let(lines, lambda x: F.transform(x, lambda line: word_count(line).cast("int"))).alias("sizes"),
     )
@@ -119,7 +121,8 @@ def without_frequent_lines(docs: DataFrame, host: str = "source", max_documents:
     keys = F.transform(F.split("text", "\n"), lambda line: line_key(F.col(host), line))
     rows = docs.withColumn("_keys", keys).withColumn("_row", F.xxhash64(host, "text"))
     blank = line_key(F.col(host), F.lit(""))
-    frequent = frequent_lines(rows.select(F.filter("_keys", lambda k: k != blank).alias("keys")), max_documents)
+    keyed = rows.select(text_id(F.col("text")).alias("text_id"), F.filter("_keys", lambda k: k != blank).alias("keys"))
+    frequent = frequent_lines(keyed, max_documents)
     hits = rows.select("_row", F.explode("_keys").alias("key")).join(frequent, "key", "left_semi")
     drop = hits.groupBy("_row").agg(F.collect_set("key").alias("_drop"))
     stay = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_drop", F.get("_keys", i)))

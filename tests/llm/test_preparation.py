@@ -61,6 +61,18 @@ def test_rules_reject_lines_that_everyone_has(spark):
     assert without_frequent_lines(rows).where(F.col("text").contains("newsletter")).count() == 0
 
 
+def test_template_lines_around_one_own_line_are_frequent(spark):
+    # Made-up pages: ten lines that all share around one line of their own, and 60 copies of another page.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    own = F.concat_ws(" ", *[F.concat(letters, F.lit(k)) for k in "klmnopqrstuv"])
+    template = [F.lit(f"template line {k} of every page") for k in "abcdefghij"]
+    pages = spark.range(120).select("id", F.concat_ws("\n", *template[:5], own, *template[5:]).alias("text"))
+    copies = spark.range(200, 260).select("id", F.lit("a page that was copied often\nand has two lines of its own").alias("text"))
+    rows = pages.union(copies).select(F.col("id").alias("doc_id"), "text", F.lit("h").alias("source"))
+    left = {r.doc_id: r.n_left for r in judge_documents(rows).collect()}
+    assert {left[i] for i in range(120)} == {12} and {left[i] for i in range(200, 260)} == {13}
+
+
 def test_quality_model_agrees_with_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
