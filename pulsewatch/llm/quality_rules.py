@@ -1,7 +1,8 @@
 """Quality rules: repetition inside a text, and lines that many documents of a host share.
 
 A line found in many documents of one host is boilerplate.  Such lines are
-removed, and a document of which almost nothing remains is rejected.
+removed, and a document of which too few words or too small a share remain is
+rejected.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pulsewatch.llm.tables import SPACES, let, saved, text_or_empty, word_count
 
 # Lines in more different documents of one host than this are removed.
 MAX_DOCUMENTS_PER_LINE = 50
-# A document is depleted when fewer words than this remain, and less than a tenth of them.
+# A document that lost lines is depleted when fewer words than this remain, or a smaller share of its words.
 LEAST_WORDS = 10
+LEAST_PERCENT_LEFT = 10
 WINDOW = 5
 
 
@@ -85,7 +87,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 
     Columns: doc_id, the counts of ``text_measures``, ``base_failed`` (fewer
     than 10 words, or over a fifth of them in repeated runs), ``n_left``
-    (words outside the host's frequent lines) and ``kept``.
+    (words outside the host's frequent lines) and ``kept`` (neither failed
+    nor depleted by the loss of frequent lines).
 
     Null and empty texts have no words and are not kept.  A null host is a
     host of its own.  Repeated rows are judged each.  Further columns of
@@ -107,7 +110,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     removed = spots.join(frequent, "key", "left_semi").groupBy("row").agg(F.sum("sizes").alias("removed"))
     left = F.col("n_words") - F.coalesce(F.col("removed"), F.lit(0))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    depleted = (left < LEAST_WORDS) & (10 * left < F.col("n_words"))
+    few = (left < LEAST_WORDS) | (100 * left < LEAST_PERCENT_LEFT * F.col("n_words"))
+    depleted = F.col("removed").isNotNull() & few
     return facts.join(removed, "row", "left").select(
         "doc_id", *text_measures(text), failed.alias("base_failed"), left.alias("n_left"), (~failed & ~depleted).alias("kept")
     )

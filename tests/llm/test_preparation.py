@@ -73,6 +73,18 @@ def test_template_lines_around_one_own_line_are_frequent(spark):
     assert {left[i] for i in range(120)} == {12} and {left[i] for i in range(200, 260)} == {13}
 
 
+def test_few_words_or_a_small_share_left_reject_a_document(spark):
+    # Made-up pages of one host: 60 hold both common lines, and each of the others is one case.
+    common, long = "a line of nine words that all pages have", " ".join(f"{a}{b}" for a in "abcdefghijkl" for b in "mnopqrstuvwx")
+    name = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
+    texts = {i: f"{common}\n{long}\n{name(i)}" for i in range(60)}
+    own = "these are ten words that no other page has here"
+    texts |= {100: f"{common}\ntwo own", 101: f"{long}\n{own}", 102: f"{common}\n{own}", 103: own + " too"}
+    rows = spark.createDataFrame([(i, t, "h") for i, t in texts.items()], "doc_id long, text string, source string")
+    found = {r.doc_id: (r.n_left, r.kept) for r in judge_documents(rows).collect() if r.doc_id >= 100}
+    assert found == {100: (2, False), 101: (10, False), 102: (10, True), 103: (11, True)}
+
+
 def test_quality_model_agrees_with_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
