@@ -1,8 +1,10 @@
-"""Finding leaked secrets: long tokens in text, judged by a random forest.
+"""Finding leaked secrets: tokens in text, judged by a random forest.
 
-Any long word part with a digit is a candidate, and most are harmless:
-checksums, identifiers, file names.  A forest trained on labelled findings
-tells them apart by the candidate itself and by what stands around it.
+Every long word part with a digit is a candidate, and so is any value, short
+or without digits, that follows a word such as password, secret or token.
+Most are harmless: checksums, identifiers, file names, plain words.  A forest
+trained on labelled findings tells them apart by the candidate itself and by
+what stands around it.
 """
 
 from pyspark.ml import PipelineModel
@@ -18,6 +20,11 @@ from pulsewatch.llm.tables import let, text_or_empty
 
 LEAST_LENGTH = 16
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+# A value between quotes, brackets and separators, without the full stop or question mark that ends a sentence.
+_ENDS = r"""\s"'`<>(){}\[\]&|;,:="""
+VALUE = rf"[^{_ENDS}]*[^{_ENDS}.?](?:={{1,2}}(?![^{_ENDS}]))?"
+# How many earlier parts of its word, and how much of the text between them, count as what stands before a candidate.
+PARTS_BEFORE, GAP_BEFORE = 3, 60
 # Words that names and paths are made of, for telling them from random characters.
 DICTIONARY = (
     "the and for with from that this not all get set put add new old key map list file path name user data value type "
@@ -34,35 +41,67 @@ FEATURES = (
 ).split()
 
 
+def word_parts(word: Column, before: Column, pattern: str) -> Column:
+    """All matches of ``pattern`` in a word, each with what stands before it: array of (candidate, lead)."""
+    # Each match starts where the last one ended, so a long word is read once.
+    pieces = lambda group: F.regexp_extract_all(word, F.lit(rf"(?s)\G(.*?)({pattern})"), F.lit(group))
+    matches = F.arrays_zip(pieces(1).alias("gap"), pieces(2).alias("candidate"))
+
+    def with_leads(m: Column) -> Column:
+        gap = lambda x: F.substring(x["gap"], -GAP_BEFORE, GAP_BEFORE)
+        tail = lambda x: F.when(F.length(x["gap"]) > GAP_BEFORE, gap(x)).otherwise(x["gap"])
+
+        def lead(x: Column, i: Column) -> Column:
+            first = F.greatest(i - PARTS_BEFORE, F.lit(0))
+            earlier = F.transform(F.slice(m, first + 1, i - first), lambda e: F.concat(tail(e), F.substring(e["candidate"], 1, GAP_BEFORE)))
+            inside = F.concat(F.array_join(earlier, ""), tail(x))
+            return F.when(first == 0, F.concat_ws(" ", before, inside)).otherwise(inside)
+
+        return F.transform(m, lambda x, i: F.struct(x["candidate"].alias("candidate"), lead(x, i).alias("lead")))
+
+    return let(matches, with_leads)
+
+
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Candidates of every text with their features; further columns of ``docs`` are kept.
 
-    New columns: ``word_index`` (0-based), ``candidate``, ``FEATURES``.  Texts
-    that are null, empty or without long tokens give no row.
+    New columns: ``word_index`` (0-based), ``candidate``, ``FEATURES``.  A word
+    gives a row for each of its candidates.  Texts that are null, empty or
+    without candidates give no row.
     """
     words = text_words(text_or_empty())
 
-    def long_ones(w: Column) -> Column:
-        told = lambda x, i: F.when(
-            (F.length(x) >= LEAST_LENGTH) & x.rlike(r"\d") & x.rlike(CANDIDATE),
-            F.struct(
+    def telling(w: Column) -> Column:
+        """Words that may hold candidates, with their neighbours."""
+
+        def told(about: Column) -> Column:
+            near = lambda i: F.coalesce(F.get(about, i), F.lit(False))
+            word = lambda x, i: F.struct(
                 i.alias("word_index"),
                 x.alias("word"),
                 F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("before"),
                 F.coalesce(F.get(w, i + 1), F.lit("")).alias("after"),
-            ),
-        )
-        return F.filter(F.transform(w, told), lambda x: x.isNotNull())
+                (near(i - 2) | near(i - 1) | near(i)).alias("named"),
+            )
+            long = lambda x: (F.length(x) >= LEAST_LENGTH) & x.rlike(r"\d") & x.rlike(CANDIDATE)
+            chosen = lambda x, i: F.when(near(i - 2) | near(i - 1) | near(i) | long(x), word(x, i))
+            return F.filter(F.transform(w, chosen), lambda x: x.isNotNull())
+
+        return let(F.transform(w, lambda x: x.rlike(ABOUT_SECRETS)), told)
 
-    found = docs.select(*docs.columns, F.inline(let(words, long_ones)))
+    long = F.filter(word_parts(F.col("word"), F.col("before"), CANDIDATE), lambda x: x["candidate"].rlike(r"\d"))
+    values = F.filter(word_parts(F.col("word"), F.col("before"), VALUE), lambda x: x["lead"].rlike(ABOUT_SECRETS))
+    new = lambda found: F.filter(values, lambda x: ~F.exists(found, lambda y: y["candidate"] == x["candidate"]))
+    parts = F.when(F.col("named"), let(long, lambda found: F.concat(found, new(found)))).otherwise(long)
+    found = docs.select(*docs.columns, F.inline(let(words, telling)))
+    found = found.select(*docs.columns, "word_index", "word", "after", F.inline(parts))
     c = F.col("candidate")
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / F.length(c)
     parts = F.transform(F.regexp_extract_all(c, F.lit(r"([A-Z]?[a-z]{2,}|[A-Z]{3,})"), F.lit(1)), F.lower)
     known = F.filter(parts, lambda p: p.isin(*DICTIONARY))
-    lead = F.concat_ws(" ", "before", F.regexp_extract("word", f"^(.*?){CANDIDATE}", 1))
+    lead = F.col("lead")
     return (
-        found.withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0))
-        .withColumn("length", F.length(c).cast("double"))
+        found.withColumn("length", F.length(c).cast("double"))
         .withColumn("digit_share", share("[0-9]"))
         .withColumn("upper_share", share("[A-Z]"))
         .withColumn("changes", share("(?<=[a-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])"))
@@ -75,7 +114,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         .withColumn("test_path", F.coalesce(F.col(path).rlike(TEST_PATH), F.lit(False)).cast("double"))
         .withColumn("quoted", F.col("word").rlike("[\"']").cast("double"))
         .withColumn("assigned", lead.rlike("[=:]").cast("double"))
-        .drop("word", "before", "after")
+        .drop("word", "lead", "after")
     )
 
 

@@ -14,6 +14,7 @@ from pulsewatch.llm.packing import bucket_lengths, pack_documents
 from pulsewatch.llm.quality_model import train_quality_model, with_quality
 from pulsewatch.llm.quality_rules import judge_documents, without_frequent_lines
 from pulsewatch.llm.range_coder import CorruptBlock, FrequencyTable, decode, encode
+from pulsewatch.llm.secret_scan import candidates
 from pulsewatch.llm.token_store import ids_checksum, read_store, write_store
 from pulsewatch.llm.words import word_hashes
 
@@ -85,6 +86,28 @@ def test_few_words_or_a_small_share_left_reject_a_document(spark):
     assert found == {100: (2, False), 101: (10, False), 102: (10, True), 103: (11, True)}
 
 
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # All keys, passwords and tokens here are made up for the test.
+    key_id, key, name = "AKIAQQ7EXAMPLE2QQQQ", "wJalr7MadeUpForTheTest/K7MDENG+bPx", "5f3c9a7e21b04d6688aa"
+    texts = [
+        f"{key_id}:{key}",
+        f'{{"id":"{name}","password":"hunter2","next":"{key}"}}',
+        f"https://host.example/a/path/with/2/long/parts?x={name}&token=abcdefghijklmnopqrstuvwxyz",
+        "my password is hunter2.",
+        "password=p@ss!word",
+        "nothing to see in hunter2 or abcdefghijklmnopqrstuvwxyz",
+        "token=" + "," * 50_000,
+    ]
+    rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {i: [] for i in range(len(texts))}
+    for r in candidates(rows).collect():
+        found[r.doc_id].append(r.candidate)
+    assert found[0] == [key_id, key]
+    assert {name, "hunter2", key} <= set(found[1])
+    assert {name, "abcdefghijklmnopqrstuvwxyz"} <= set(found[2])
+    assert "hunter2" in found[3] and "p@ss!word" in found[4] and not found[5] and not found[6]
+
+
 def test_quality_model_agrees_with_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
