@@ -12,6 +12,7 @@ from pulsewatch.llm.near_copies import keep_one_per_family
 from pulsewatch.llm.packing import pack_documents
 from pulsewatch.llm.quality_model import keep_good
 from pulsewatch.llm.tables import saved
+from pulsewatch.llm.token_store import tokenizer_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Batches of sequences of similar length."""
-    return pack_documents(docs)
+    return pack_documents(docs, tokenizer_path())
 
 
 STAGES = [

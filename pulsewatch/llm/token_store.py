@@ -19,6 +19,8 @@ from pulsewatch.llm.range_coder import FrequencyTable, decode, encode
 from pulsewatch.llm.tables import saved, text_or_empty
 from pulsewatch.session import fresh_folder
 
+# The tokenizer's id for the end of a text.
+END_ID = 2
 BLOCK_IDS = 1 << 20
 MEMO_WORDS = 1_500_000
 BLOCK_COLUMNS_ARROW = pa.schema(
@@ -40,6 +42,11 @@ BLOCK_SCHEMA = (
 )
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The file ``word_bpe_49k.json`` in ``tokenizer_dir`` (default: the environment's TOKENIZER_DIR)."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 @lru_cache(maxsize=1)  # a worker process keeps its words from task to task
 def word_tokenizer(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from UTF-8 texts to the ids of each.
@@ -184,9 +191,8 @@ def ids_checksum(ids: np.ndarray) -> int:
 def stored_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all of ``documents`` to a token store, read it back, and list where each document lies.
 
-    ``tokenizer_dir`` (default: the environment's TOKENIZER_DIR) holds ``word_bpe_49k.json``.
+    ``tokenizer_dir`` is that of ``tokenizer_path``.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = fresh_folder(spark, "token-store")
-    write_store(spark.read.parquet(f"{base_dir}/documents.parquet"), path, f"{folder}/word_bpe_49k.json", end_id=2)
+    write_store(spark.read.parquet(f"{base_dir}/documents.parquet"), path, tokenizer_path(tokenizer_dir), END_ID)
     return read_store(spark, path, ids_checksum, "ids_crc32")

@@ -15,7 +15,7 @@ from pulsewatch.llm.quality_model import train_quality_model, with_quality
 from pulsewatch.llm.quality_rules import judge_documents, without_frequent_lines
 from pulsewatch.llm.range_coder import CorruptBlock, FrequencyTable, decode, encode
 from pulsewatch.llm.secret_scan import candidates
-from pulsewatch.llm.token_store import ids_checksum, read_store, write_store
+from pulsewatch.llm.token_store import ids_checksum, read_store, tokenizer_path, write_store
 from pulsewatch.llm.words import word_hashes
 
 
@@ -27,13 +27,22 @@ def test_bucket_lengths_are_optimal():
         assert padding(bucket_lengths(counts, k)) == best and len(bucket_lengths(counts, k)) <= k
 
 
-def test_packing_covers_every_word_once(docs):
-    packed = pack_documents(docs, buckets=3, max_length=500, token_budget=2000)
-    words = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
-    assert packed.agg(F.sum("n_tokens")).first()[0] == words
+def test_packing_covers_every_token_once(docs):
+    from tokenizers import Tokenizer
+
+    # A made-up text without spaces, which is one word but many tokens.
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(900, "f(a1,b2);" * 300)], "doc_id long, text string"))
+    file = tokenizer_path()
+    packed = pack_documents(docs, file, buckets=3, max_length=500, token_budget=2000)
+    tokenizer = Tokenizer.from_file(file)
+    whole = [(r.doc_id, tokenizer.encode(r.text, add_special_tokens=False).ids + [2]) for r in docs.collect() if (r.text or "").strip()]
+    rows = packed.collect()
+    want = [(str(d), k, len(x[k : k + 500])) for d, x in whole for k in range(0, len(x), 500)]
+    assert sorted((str(r.doc_id), r.first_token, r.n_tokens) for r in rows) == sorted(want)
+    assert sum(r.doc_id == 900 for r in rows) > 1
     batches = packed.groupBy("batch").agg(F.count("*").alias("n"), F.max("slot").alias("s"), F.first("bucket_length").alias("b"))
     assert all(r.n == r.s + 1 and r.n * r.b <= 2000 for r in batches.collect())
-    assert pack_documents(docs.limit(0)).count() == 0
+    assert pack_documents(docs.limit(0), file).count() == 0
 
 
 def test_mix_meets_targets(docs):
