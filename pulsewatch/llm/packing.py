@@ -93,14 +93,15 @@ def pack_documents(
     A document is its token ids followed by ``end_id``; one longer than
     ``max_length`` ids gives several sequences.  Columns: doc_id, first_token
     (0-based), n_tokens, bucket_length, batch (text, ``bucket_length-number``),
-    slot, padding.
+    slot, padding, and ``ids``, the sequence's own token ids, so that batches
+    can be filled from the result alone.
 
     Texts without words (null, empty or blank) give no sequence.  Repeated
     rows are packed each.  Further columns of ``docs`` are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    pieces = saved(token_sequences(docs, definition, end_id, max_length).drop("ids"), "packing-sequences")
+    pieces = saved(token_sequences(docs, definition, end_id, max_length), "packing-sequences")
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("mark", "first_token"), F.lit(SHARES)).cast("int"))
     # At most max_length rows reach the driver.
     histogram = {r["n_tokens"]: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
@@ -125,6 +126,7 @@ def pack_documents(
         F.concat_ws("-", "bucket_length", F.floor(F.col("number") / rows)).alias("batch"),
         (F.col("number") % rows).cast("int").alias("slot"),
         (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+        "ids",
     )
 
 

@@ -37,8 +37,8 @@ def test_packing_covers_every_token_once(docs):
     tokenizer = Tokenizer.from_file(file)
     whole = [(r.doc_id, tokenizer.encode(r.text, add_special_tokens=False).ids + [2]) for r in docs.collect() if (r.text or "").strip()]
     rows = packed.collect()
-    want = [(str(d), k, len(x[k : k + 500])) for d, x in whole for k in range(0, len(x), 500)]
-    assert sorted((str(r.doc_id), r.first_token, r.n_tokens) for r in rows) == sorted(want)
+    want = [(str(d), k, len(x[k : k + 500]), x[k : k + 500]) for d, x in whole for k in range(0, len(x), 500)]
+    assert sorted((str(r.doc_id), r.first_token, r.n_tokens, r.ids) for r in rows) == sorted(want)
     assert sum(r.doc_id == 900 for r in rows) > 1
     batches = packed.groupBy("batch").agg(F.count("*").alias("n"), F.max("slot").alias("s"), F.first("bucket_length").alias("b"))
     assert all(r.n == r.s + 1 and r.n * r.b <= 2000 for r in batches.collect())
