@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.llm.graph import components
 from pulsewatch.llm.near_copies import compare_sets, sizes_allow
 from pulsewatch.llm.repeats import pack, shard_count, unpack
 from pulsewatch.llm.tables import document_mark, let, saved, small_or_plain, text_or_empty
 from pulsewatch.llm.words import cuts, mix, text_bytes, word_hashes
 
-# Shorter lines are left alone: "Yes." may be said twice.
-LEAST_WORDS = 5
+# Smaller sets are similar only when equal, so they are grouped but never compared.
+LEAST_COMPARED = 4
 # Words whose frequency is known; the list only sets an order, so its bound never changes results.
 FREQUENT_COUNT, MOST_FREQUENT = 4, 500_000
 # How many of their first words similar lines must share.  Different sets with a
@@ -33,8 +34,8 @@ SHARED_WORDS = 2
 SEEDS = mix(np.arange(7, 9, dtype=np.uint64))
 
 
-def line_sets(text: pa.Array, least_words: int = LEAST_WORDS):
-    """The distinct words of each line with at least ``least_words`` words.
+def line_sets(text: pa.Array):
+    """The distinct words of each line that has any.
 
     Returns the words' hashes (in order within a line), line offsets, and each
     line's row, number in its text (0-based) and name (equal sets, equal names).
@@ -47,9 +48,6 @@ def line_sets(text: pa.Array, least_words: int = LEAST_WORDS):
     new = np.ones(len(words), dtype=bool)
     new[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
     heads = np.flatnonzero(new)
-    length = np.diff(heads, append=len(words))
-    chosen = np.repeat(length >= least_words, length)
-    words, new, heads = words[chosen], new[chosen], heads[length >= least_words]
     row, number = row[heads], number[heads]
     # Sort by line and word in one number; only words that agree in its bits need the slower sort.
     line = np.cumsum(new).astype(np.uint64)
@@ -101,7 +99,7 @@ def _wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def packed(text: pa.Array) -> pa.Array:
-        words, offsets, *_ = line_sets(text, 0)
+        words, offsets, *_ = line_sets(text)
         return pa.array([pack(words[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
     asked = wanted.groupBy("mark").agg(F.collect_list(F.struct("line", "node", "size")).alias("asked"))
@@ -110,14 +108,19 @@ def _wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.select(F.inline(lines)).select("node", "size", packed("text").alias("shingles"))
 
 
-def _later_copies(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Names of sets b for which a pair (a, b) is similar: node."""
+def _similar_lines(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The similar ones among the pairs (a, b) of sets, turned around: (b, a) as a, b."""
     pairs = saved(pairs, "lines-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     sets = saved(_wanted_sets(docs, wanted.select("place.mark", "place.line", "node", "size")).dropDuplicates(["node"]), "lines-sets")
     # Sorted by the first line of a pair, which many later ones can share.
     turned = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    return compare_sets(turned, sets, percent).select(F.col("a").alias("node")).distinct()
+    return compare_sets(turned, sets, percent)
+
+
+def _later_copies(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Names of sets b for which a pair (a, b) is similar: node."""
+    return _similar_lines(docs, nodes, pairs, percent).select(F.col("a").alias("node")).distinct()
 
 
 def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int, shards: int) -> DataFrame:
@@ -143,7 +146,8 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
                 rank = np.where(known[at] == words, ranks[at], 0)
                 order = np.argsort(line << 20 | rank, kind="stable")  # rarest first, then by hash
                 place = np.arange(len(words)) - offsets[line]
-                first = place < (size - (percent * size + 99) // 100 + SHARED_WORDS)[line]
+                used = np.where(size < LEAST_COMPARED, 0, size - (percent * size + 99) // 100 + SHARED_WORDS)
+                first = place < used[line]
                 done = np.isin(node, part.column(1).flatten().to_numpy())
                 keys, line, place = words[order][first], line[first], place[first]
                 info = (size[line] << 32 | place << 1 | done[line]).astype(np.uint64)
@@ -180,18 +184,8 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARED_WORDS).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Which lines of each document have a similar line before them: doc_id, mark, n_lines, repeated.
-
-    Lines come in the order of ``doc_id`` (nulls first), then of their place
-    in the text.  Two lines are similar when the distinct words they share are
-    at least ``percent`` % of all they have.  ``repeated`` lists 0-based line
-    numbers; ``percent`` is 80 at least; ``n_lines`` counts lines of ``LEAST_WORDS`` words or more, and
-    shorter ones are never removed.
-
-    ``mark`` names the pair of id and text: rows that agree in both are one
-    document.  Documents without such lines (null, empty, short) have no row.
-    """
+def corpus_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, tuple[np.ndarray, np.ndarray]]:
+    """Documents with their marks, facts of each line, one row per word set, and the frequent words with their ranks."""
     owned = docs.select(F.col("doc_id").cast("long"), document_mark().alias("mark"), text_or_empty().alias("text"))
     described = saved(describe_lines(owned), "lines-facts")
     facts = described.where("node is not null").drop("word", "count")
@@ -199,11 +193,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     often = often.orderBy(F.desc("count"), "word").limit(MOST_FREQUENT).toArrow()
     words = np.append(often.column(0).to_numpy().view(np.uint64), np.uint64(0))
     frequent = np.sort(words), (len(words) - np.arange(len(words)))[np.argsort(words)]
-
     place = F.struct("doc_id", "mark", "line").alias("place")
     nodes = facts.groupBy("node").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("size", "least_0", "least_1")])
-    nodes = saved(nodes, "lines-nodes")
-    members = nodes.select("node", "place", "size", F.posexplode(F.array("least_0", "least_1")))
+    return owned, facts, saved(nodes, "lines-nodes"), frequent
+
+
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Which lines of each document have a similar line before them: doc_id, mark, n_lines, repeated.
+
+    Lines come in the order of ``doc_id`` (nulls first), then of their place
+    in the text.  Two lines are similar when the distinct words they share are
+    at least ``percent`` % of all they have.  ``repeated`` lists 0-based line
+    numbers; ``percent`` is 80 at least; ``n_lines`` counts lines that have words.
+
+    ``mark`` names the pair of id and text: rows that agree in both are one
+    document.  Documents without words (null, empty, blank) have no row.
+    """
+    owned, facts, nodes, frequent = corpus_lines(docs)
+    members = nodes.where(F.col("size") >= LEAST_COMPARED).select("node", "place", "size", F.posexplode(F.array("least_0", "least_1")))
     firsts = members.groupBy("pos", "col").agg(F.min(F.struct("place", "node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = members.join(firsts, ["pos", "col"]).where(F.col("node") != F.col("first.node"))
     pairs = pairs.select(F.col("first.node").alias("a"), F.col("first.size").alias("a_size"), F.col("node").alias("b"), F.col("size").alias("b_size"))
@@ -243,6 +250,47 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
+def line_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The repeated lines of every document with their classes and links, one row per document.
+
+    Columns: doc_id, n_lines and repeated as in ``repeated_lines``, and in the
+    order of ``repeated``: ``classes`` (lines connected by similarity share
+    one) and ``links`` (how many other lines of the corpus are similar to it).
+
+    Counting links takes every similar pair of word sets, which
+    ``repeated_lines`` avoids.  Documents without words have no lines.
+    """
+    spark = docs.sparkSession
+    owned, facts, nodes, frequent = corpus_lines(docs)
+    lines = saved(facts.select("doc_id", "mark", "line", "node").distinct(), "lines-placed")
+    none = spark.createDataFrame([], "mark long, nodes array<long>")
+    pairs = candidate_pairs(owned, none, frequent, percent, shard_count(spark))
+    pairs = saved(_similar_lines(owned, nodes, pairs, percent), "lines-links")
+
+    sets = nodes.select("node", "place").join(lines.groupBy("node").agg(F.count("*").alias("n")), "node")
+    sets = saved(sets, "lines-counted")
+    both = pairs.union(pairs.select("b", "a"))
+    linked = both.join(sets.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+    linked = linked.agg(F.min("place").alias("other_place"), F.sum("n").alias("others"))
+    told = sets.join(linked, "node", "left").join(components(pairs), "node", "left").select(
+        "node",
+        F.when(F.col("other_place") < F.col("place"), None).otherwise(F.col("place")).alias("kept_place"),
+        F.coalesce("component", "node").alias("class"),
+        (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
+    )
+    again = ~F.coalesce(F.col("kept_place").eqNullSafe(F.struct("doc_id", "mark", "line")), F.lit(False))
+    found = F.array_sort(F.collect_list(F.when(again, F.struct("line", "class", "links"))))
+    judged = lines.join(told, "node").groupBy("mark").agg(F.count("*").alias("n_lines"), found.alias("found"))
+    listed = lambda name: F.coalesce(F.col("found")[name], F.array().cast("array<long>"))
+    return owned.select("doc_id", "mark").distinct().join(judged, "mark", "left").select(
+        "doc_id",
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        listed("line").alias("repeated"),
+        listed("class").alias("classes"),
+        listed("links").alias("links"),
+    )
+
+
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The repeated lines of each of ``documents``."""
-    return repeated_lines(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("mark")
+    """The repeated lines of each of ``documents``, with their classes and links."""
+    return line_classes(spark.read.parquet(f"{base_dir}/documents.parquet"))

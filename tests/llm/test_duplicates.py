@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pulsewatch.llm.exact_copies import find_copies
 from pulsewatch.llm.graph import components
-from pulsewatch.llm.line_copies import remove_repeated_lines, repeated_lines
+from pulsewatch.llm.line_copies import line_classes, remove_repeated_lines, repeated_lines
 from pulsewatch.llm.near_copies import keep_one_per_family, near_copies
 from pulsewatch.llm.passages import remove_repeated_passages
 
@@ -70,7 +70,7 @@ def test_repeated_lines(docs):
         (plain(name), text, k, frozenset(line.split()))
         for name, text in unique
         for k, line in enumerate(text.encode().split(b"\n"))
-        if len(line.split()) >= 5
+        if line.split()
     ]
     found = {(plain(r.doc_id), r.n_lines): set(r.repeated) for r in repeated_lines(docs).collect() if r.doc_id != 3}
     lines = sorted((x for x in lines), key=lambda x: (x[0], x[2]))
@@ -82,6 +82,26 @@ def test_repeated_lines(docs):
             assert found[plain(name), len(mine)] == want
 
 
+def test_line_classes(spark):
+    # Made-up documents: short and long copies, a chain of near copies, and texts without words.
+    chain = ["a b c d e f g h i j", "a b c d e f g h i k", "a b c d e f g h l k", "a b c d e f m h l k"]
+    texts = ["All rights reserved.\nown words", "All rights reserved.", *chain, "w x y z\n" + chain[0], "w x y z v\nYes.", "Yes.", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = [(i, k, set(x.split())) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if x.split()]
+    near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    links = {(i, k): [(j, m) for j, m, o in lines if (j, m) != (i, k) and near(s, o)] for i, k, s in lines}
+    rows = {r.doc_id: r for r in line_classes(docs).collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    named = {}
+    for i, r in rows.items():
+        mine = [k for j, k in links if j == i]
+        assert r.n_lines == len(mine) and r.repeated == [k for k in mine if any(x < (i, k) for x in links[i, k])]
+        assert r.links == [len(links[i, k]) for k in r.repeated]
+        named |= {(i, k): c for k, c in zip(r.repeated, r.classes)}
+    assert len({named[x] for x in [(3, 0), (4, 0), (5, 0), (6, 1)]}) == 1 and len(set(named.values())) == 4
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}.keys() == {0, 2, 6, 7}
+
+
 def test_documents_without_lines_left_go(docs):
     left = remove_repeated_lines(docs)
     assert left.columns == docs.columns
