@@ -16,6 +16,7 @@ from pulsewatch.sources.archive import read_status_log
 from pulsewatch.operators.heartbeats import envelope_text
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
+from pulsewatch.sources.publish import heartbeat_log_writer, log_ends
 from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer, write_batch_once
 from pulsewatch.streaming.trackers import (
     heartbeat_stream,
@@ -140,6 +141,31 @@ def start_envelope_copy(
                   bounded)
 
 
+def start_heartbeat_publisher(
+    spark: SparkSession,
+    source: str,
+    log: str,
+    checkpoint: str,
+    name: str = "heartbeats",
+    hub: str = "heartbeat",
+    partitions: int = 4,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Publish the readable heartbeats of a stream of envelopes to a log that may hold messages already.
+
+    Where the log ends is saved beside the checkpoint at the first start;
+    positions go on from there.  Copies at one source position within a
+    micro-batch are published once.  ``name`` tells the streams that publish
+    to one log apart; they run one after the other.
+    """
+    ends = f"{checkpoint.rstrip('/')}-log-ends"
+    _save_once(spark, ends, lambda: log_ends(spark, log))
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    writer = heartbeat_log_writer(log, ends, name, hub, partitions)
+    return _start(envelopes, writer, checkpoint, f"publish_{name}", "append", bounded)
+
+
 def start_status_decoder(
     spark: SparkSession,
     source: str,
