@@ -13,42 +13,52 @@ from pulsewatch.operators.feed import decode_statuses
 from pulsewatch.schemas import BROKER_RECORD_SCHEMA, STATUSES
 from pulsewatch.sources.broker import envelopes_from_records, records_from_changes
 from pulsewatch.sources.archive import read_status_log
-from pulsewatch.operators.heartbeats import envelope_text
+from pulsewatch.functions.timeutil import MICROS_PER_SECOND
+from pulsewatch.operators.heartbeats import envelope_text, valid_beats
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
 from pulsewatch.sources.publish import heartbeat_log_writer, log_ends
 from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer, write_batch_once
 from pulsewatch.streaming.trackers import (
-    heartbeat_stream,
+    beat_stream,
     parse_envelopes,
     presence_stream,
     track_by_event_time,
     track_by_watermark,
 )
 from pulsewatch.streaming.upserts import SNAPSHOT_PREFIX, read_table, upsert_writer
+from pulsewatch.streaming.warm_start import resume_by_event_time, runs_in_progress
 from pulsewatch.streaming.windows import beat_counts, dedup_envelopes
 
 
+# The state store that timers and initial state need.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(stream: DataFrame, writer, checkpoint: str, name: str, output_mode: str, bounded: bool,
-           state_partitions: int | None = None) -> StreamingQuery:
+           state_partitions: int | None = None, state_store: str | None = None) -> StreamingQuery:
     """Start a checkpointed query with a ``foreachBatch`` sink.
 
     Stateful operators keep one state partition per shuffle partition, and
     the first run's checkpoint fixes the count.  It is set here from
     ``state_partitions`` (default: the cluster's cores) for this query only,
     rather than inherited from the session's batch setting, which may be far
-    larger or smaller than the stream needs.
+    larger or smaller than the stream needs.  So is the kind of state store.
     """
     spark = stream.sparkSession
-    partitions = int(state_partitions or spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(int(state_partitions or spark.sparkContext.defaultParallelism))}
+    if state_store:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if bounded else w.trigger(processingTime="0 seconds")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    previous = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return w.foreachBatch(writer).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def start_watermark_tracker(
@@ -60,6 +70,7 @@ def start_watermark_tracker(
     grace_ms: int = 1000,
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
     name: str = "watermark_tracker",
 ) -> StreamingQuery:
     """Run the watermark-clock tracker over a folder of heartbeat envelopes.
@@ -72,7 +83,7 @@ def start_watermark_tracker(
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     changes = track_by_watermark(presence_stream(parse_envelopes(envelopes), delay_seconds), grace_ms,
                                  output_mode="update")
-    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "update", bounded)
+    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "update", bounded, state_partitions)
 
 
 def start_event_tracker(
@@ -84,6 +95,7 @@ def start_event_tracker(
     timeout_seconds: float = 90,
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
     name: str = "event_tracker",
 ) -> StreamingQuery:
     """Run the event-clock tracker over a folder of heartbeat envelopes.
@@ -91,9 +103,47 @@ def start_event_tracker(
     Messages without a readable machine name are dropped before tracking.
     """
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
-    beats = heartbeat_stream(envelopes, delay_seconds, drop_invalid=True)
+    beats = beat_stream(parse_envelopes(envelopes), delay_seconds)
     changes = track_by_event_time(beats, timeout_seconds, output_mode="append")
-    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", bounded)
+    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", bounded, state_partitions)
+
+
+def start_warm_tracker(
+    spark: SparkSession,
+    archive: DataFrame,
+    source: str,
+    status_log_path: str,
+    checkpoint: str,
+    delay_seconds: int = 30,
+    timeout_seconds: float = 90,
+    files_per_batch: int | None = 1,
+    bounded: bool = True,
+    state_partitions: int | None = None,
+    name: str = "warm_tracker",
+) -> StreamingQuery:
+    """Run the event-clock tracker over a folder of envelopes, starting from the state that an archive implies.
+
+    ``archive`` holds the envelopes that landed before those of ``source``.
+    The tracker takes over ``delay_seconds`` before the archive's latest
+    message: it publishes changes from then on, and drops older messages as
+    late.  The starting state is saved beside the checkpoint at the first
+    start; restarts go on from the checkpoint alone.
+    """
+    saved = f"{checkpoint.rstrip('/')}-start"
+    beats = valid_beats(archive).select("machine_name", "event_time")
+
+    def start_time() -> DataFrame:
+        latest = F.coalesce(F.unix_micros(F.max("enqueued_time")) - int(delay_seconds) * MICROS_PER_SECOND, F.lit(0))
+        return archive.agg(latest.alias("start"))
+
+    _save_once(spark, f"{saved}-time", start_time)
+    start = spark.read.parquet(f"{saved}-time").first()["start"]
+    _save_once(spark, f"{saved}-state", lambda: runs_in_progress(beats, start, timeout_seconds))
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    # Older messages still move the watermark.
+    fresh = beat_stream(parse_envelopes(envelopes), delay_seconds).where(F.unix_micros("event_time") >= start)
+    changes = resume_by_event_time(fresh, spark.read.parquet(f"{saved}-state"), timeout_seconds)
+    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", bounded, state_partitions, ROCKSDB)
 
 
 def start_beat_counts(
@@ -105,11 +155,12 @@ def start_beat_counts(
     window: str = "1 minute",
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count beats per machine and closed window into ``output`` (one folder per batch)."""
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     counts = beat_counts(envelopes, delay_seconds, window)
-    return _start(counts, batch_folder_writer(output), checkpoint, "beat_counts", "append", bounded)
+    return _start(counts, batch_folder_writer(output), checkpoint, "beat_counts", "append", bounded, state_partitions)
 
 
 def start_dedup(
@@ -120,11 +171,12 @@ def start_dedup(
     delay_seconds: int = 30,
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Copy heartbeat envelopes to ``output`` without redelivered copies."""
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     unique = dedup_envelopes(envelopes, delay_seconds)
-    return _start(unique, batch_folder_writer(output), checkpoint, "beat_dedup", "append", bounded)
+    return _start(unique, batch_folder_writer(output), checkpoint, "beat_dedup", "append", bounded, state_partitions)
 
 
 def start_envelope_copy(
@@ -188,6 +240,7 @@ def start_latest_heartbeat_upsert(
     delay_seconds: int = 30,
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of each machine's latest heartbeat current from the heartbeat stream.
 
@@ -205,7 +258,7 @@ def start_latest_heartbeat_upsert(
         "sequence_number",
     ).where(F.col("machine_name").isNotNull())
     writer = upsert_writer(table, "machine_name", ["event_time", "hub", "partition_id", "sequence_number"])
-    return _start(beats, writer, checkpoint, "latest_heartbeat_upsert", "append", bounded)
+    return _start(beats, writer, checkpoint, "latest_heartbeat_upsert", "append", bounded, state_partitions)
 
 
 def start_current_status_upsert(
@@ -389,12 +442,13 @@ def start_tracker_to_broker(
     grace_ms: int = 1000,
     files_per_batch: int | None = 1,
     bounded: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The watermark-clock tracker in update mode, publishing its changes as broker records."""
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     changes = track_by_watermark(presence_stream(parse_envelopes(envelopes), delay_seconds), grace_ms,
                                  output_mode="update")
-    return _start(changes, broker_writer(output, topic), checkpoint, "tracker_to_broker", "update", bounded)
+    return _start(changes, broker_writer(output, topic), checkpoint, "tracker_to_broker", "update", bounded, state_partitions)
 
 
 def start_live_tail(
