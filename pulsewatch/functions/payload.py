@@ -45,6 +45,11 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.when(F.is_valid_utf8(text) & _alone(text), _wrapped(text, f"STRUCT<{fields}>"))
 
 
+def parse_map(text: Column) -> Column:
+    """The top-level values of a text holding one JSON object, as text by key."""
+    return _wrapped(text, "MAP<STRING, STRING>")
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value."""
     return F.coalesce(_alone(text) & (_wrapped(text, "STRING").isNotNull() | (F.trim(text) == "null")), F.lit(False))

@@ -46,6 +46,30 @@ def neighbour_pairs(
     return inside.unionByName(across).withColumnRenamed("v", value)
 
 
+def latest_before(points: DataFrame, events: DataFrame, key: str, bucket_width: int) -> DataFrame:
+    """Each point with its key's latest event at or before it, or null: the points' columns and ``found``.
+
+    ``points`` and ``events`` have ``key`` and a timestamp ``time``; ``found``
+    is the event's struct, and the greatest wins among events at one time.
+    Both are put in order together, bucket by bucket; events of earlier
+    buckets come from one row per bucket, so no task holds a hot key.
+    """
+    extra = [c for c in points.columns if c not in (key, "time")]
+    rows = points.select(key, "time", F.lit(True).alias("_point"), F.struct(F.lit(1), *extra).alias("_extra")).unionByName(
+        events.groupBy(key, "time").agg(F.max("found").alias("found")).withColumn("_point", F.lit(False)), allowMissingColumns=True
+    )
+    rows = rows.withColumn("_bucket", floor_multiple(micros("time"), bucket_width))
+    so_far = Window.partitionBy(key, "_bucket").orderBy("time", "_point").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("found", F.last("found", ignorenulls=True).over(so_far))
+    # Read from the ordered rows, so that both branches share one shuffle.
+    ends = rows.groupBy(key, "_bucket").agg(F.max_by("found", F.struct("time", "_point")).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(key, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    return rows.where("_point").join(ends, [key, "_bucket"], "left").select(
+        key, "time", *[F.col(f"_extra.{c}") for c in extra], F.coalesce("found", "_before").alias("found")
+    )
+
+
 def distribution_stats(df: DataFrame, keys: list[str], value: str, range_width: float = 1.0) -> DataFrame:
     """Exact count, min, max, mean and lower median of ``value`` per key.
 

@@ -12,8 +12,8 @@ from pulsewatch.operators.heartbeats import (
     machine_times,
     parse_heartbeats,
     quarantine,
-    typed_beats,
 )
+from pulsewatch.operators.recovery import ingest_archive, recover_quarantine
 from pulsewatch.plans.common import BEATS_SQL, beat_log, start_marks
 from pulsewatch.session import fresh_folder
 
@@ -220,27 +220,6 @@ def beat_archive_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_archive(beat_log_df: DataFrame, beats_path: str, quarantine_path: str) -> None:
-    """Write typed beats (one per position, partitioned by UTC event date) and rejected rows.
-
-    Both writes overwrite the partitions they produce, so rerunning over the
-    same input leaves both tables unchanged.
-    """
-    (
-        typed_beats(beat_log_df)
-        .repartition("event_date", "hub", "partition_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(beats_path)
-    )
-    (
-        quarantine(beat_log_df)
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
-    )
-
-
 BEAT_ARCHIVE_INGEST_SQL = f"""WITH {BEATS_SQL},
 one AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY hub, partition_id, sequence_number ORDER BY landed_at) = 1)
 SELECT hub, partition_id, sequence_number, enqueued_time, landed_at, machine_name, machine_time,
@@ -249,6 +228,39 @@ SELECT hub, partition_id, sequence_number, enqueued_time, landed_at, machine_nam
 FROM one"""
 
 
+def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the archive, then move quarantined messages with a legible machine name to the heartbeat table."""
+    root = fresh_folder(spark, "recovery")
+    ingest_archive(beat_log(spark, base_dir), f"{root}/beats", f"{root}/quarantine")
+    return recover_quarantine(spark, f"{root}/beats", f"{root}/quarantine")
+
+
+QUARANTINE_RECOVERY_SQL = f"""WITH {BEATS_SQL},
+set_aside AS (
+  SELECT *, {REASON_SQL} AS reason, CASE WHEN hex(body) LIKE 'FFFE%' THEN unhex(substr(hex(body), 5)) ELSE body END AS rest
+  FROM beats WHERE machine_name IS NULL
+  QUALIFY row_number() OVER (PARTITION BY hub, partition_id, sequence_number) = 1
+),
+rest_txt AS (SELECT * EXCLUDE (txt, machine_name, machine_time), TRY(decode(rest)) AS txt FROM set_aside),
+objects AS (
+  SELECT *, CASE TRY(json_type(txt::JSON)) WHEN 'OBJECT' THEN txt
+                 WHEN 'ARRAY' THEN CASE WHEN json_array_length(txt) = 1 AND json_type(txt, '$[0]') = 'OBJECT'
+                                        THEN json_extract(txt, '$[0]')::VARCHAR END END AS obj
+  FROM rest_txt
+),
+keyed AS (
+  SELECT *, list_filter(json_keys(obj), lambda k: translate(k, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'machine_name') AS keys
+  FROM objects WHERE obj IS NOT NULL
+),
+named AS (
+  SELECT *, json_extract_string(obj, '$."' || keys[1] || '"') AS machine_name, json_extract_string(obj, '$.machine_time') AS machine_time
+  FROM keyed WHERE len(keys) = 1
+)
+SELECT hub, partition_id, sequence_number, enqueued_time, landed_at, reason, machine_name, machine_time,
+       {SENDER_TIME_SQL.replace('mt', 'machine_time')} AS machine_time_utc, CAST(enqueued_time AS DATE) AS event_date
+FROM named WHERE machine_name IS NOT NULL"""
+
+
 def tail_start_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heartbeat rows after the saved start marks (the backlog skipped)."""
     return tail_rows(beat_log(spark, base_dir), start_marks(spark, base_dir))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsewatch.operators import audit as A
 from pulsewatch.operators import feed as FD
 from pulsewatch.operators import runs as R
-from pulsewatch.operators.heartbeats import valid_beats
+from pulsewatch.operators.heartbeats import valid_beats, with_heartbeat
 from pulsewatch.plans.archive import iso_instant_sql
 from pulsewatch.plans.common import BEATS_SQL, RUNS_SQL, TIMEOUT_SECONDS, beat_log, status_log
 
@@ -93,6 +94,50 @@ def status_feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 STATUS_FEED_DEDUP_SQL = f"WITH {DECODED_SQL}, {DEDUP_SQL} SELECT * FROM dedup"
 
 
+def alarm_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which outages the feed reported and how late, which it missed, and which alarms were unfounded."""
+    beats = valid_beats(beat_log(spark, base_dir)).select("machine_name", "event_time")
+    outages = R.outage_intervals(R.machine_runs(beats, TIMEOUT_SECONDS))
+    return A.audit_alarms(A.alarms(status_feed_dedup(spark, base_dir)), outages)
+
+
+ALARM_AUDIT_SQL = f"""WITH {DECODED_SQL}, {DEDUP_SQL}, {BEATS_SQL}, {RUNS_SQL},
+outages AS (
+  SELECT machine_name, silent_at AS down_from, lead(run_start) OVER (PARTITION BY machine_name ORDER BY run_start) AS back_at
+  FROM runs QUALIFY silent_at IS NOT NULL
+),
+alarms AS (SELECT machine_name, last_status_change_time AS alarm_time FROM dedup WHERE status = 'Unhealthy'),
+pairs AS (
+  SELECT o.machine_name, down_from, back_at, alarm_time
+  FROM outages o LEFT JOIN alarms a
+  ON a.machine_name = o.machine_name AND alarm_time >= down_from AND (back_at IS NULL OR alarm_time < back_at)
+)
+SELECT machine_name, down_from, back_at, CASE WHEN count(alarm_time) > 0 THEN 'reported' ELSE 'missed' END AS verdict,
+       count(alarm_time) AS alarms, min(alarm_time) AS first_alarm,
+       (epoch_us(min(alarm_time)) - epoch_us(down_from)) / 1e6 AS delay_seconds
+FROM pairs GROUP BY machine_name, down_from, back_at
+UNION ALL
+SELECT machine_name, NULL, NULL, 'unfounded', 1, alarm_time, NULL
+FROM alarms ANTI JOIN pairs USING (machine_name, alarm_time)"""
+
+
+def alarm_last_beat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each published alarm, when the machine last sent a heartbeat before it, and what it sent."""
+    beats = with_heartbeat(beat_log(spark, base_dir)).where("machine_name is not null")
+    return A.last_beats_before(A.alarms(status_feed_dedup(spark, base_dir)), beats)
+
+
+ALARM_LAST_BEAT_SQL = f"""WITH {DECODED_SQL}, {DEDUP_SQL}, {BEATS_SQL}
+SELECT d.machine_name, last_status_change_time AS alarm_time, v.enqueued_time AS last_beat,
+       (epoch_us(last_status_change_time) - epoch_us(v.enqueued_time)) / 1e6 AS silent_seconds,
+       v.hub, v.partition_id, v.sequence_number, v.txt AS body
+FROM dedup d LEFT JOIN valid v ON v.machine_name = d.machine_name AND v.enqueued_time <= last_status_change_time
+WHERE status = 'Unhealthy'
+QUALIFY row_number() OVER (
+  PARTITION BY d.machine_name, last_status_change_time
+  ORDER BY v.enqueued_time DESC NULLS LAST, v.hub DESC, v.partition_id DESC, v.sequence_number DESC) = 1"""
+
+
 def status_feed_sequence_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published changes that break the allowed order of statuses."""
     return FD.sequence_violations(status_feed_dedup(spark, base_dir))

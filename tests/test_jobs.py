@@ -22,6 +22,7 @@ JOBS = [
     (archive.late_beat_drops, archive.LATE_BEAT_DROPS_SQL),
     (archive.tail_start_rows, archive.TAIL_START_ROWS_SQL),
     (archive.beat_archive_ingest, archive.BEAT_ARCHIVE_INGEST_SQL),
+    (archive.quarantine_recovery, archive.QUARANTINE_RECOVERY_SQL),
     (traffic.latest_heartbeat, traffic.LATEST_HEARTBEAT_SQL),
     (traffic.machine_directory, traffic.MACHINE_DIRECTORY_SQL),
     (traffic.hot_machines_top_k, traffic.HOT_MACHINES_TOP_K_SQL),
@@ -57,6 +58,8 @@ JOBS = [
     (feed.status_durations, feed.STATUS_DURATIONS_SQL),
     (feed.feed_publish_lag, feed.FEED_PUBLISH_LAG_SQL),
     (feed.current_status_published, feed.CURRENT_STATUS_PUBLISHED_SQL),
+    (feed.alarm_audit, feed.ALARM_AUDIT_SQL),
+    (feed.alarm_last_beat, feed.ALARM_LAST_BEAT_SQL),
     (feed.status_reconcile, feed.STATUS_RECONCILE_SQL),
 ]
 
