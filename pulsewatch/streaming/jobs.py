@@ -18,6 +18,7 @@ from pulsewatch.operators.heartbeats import envelope_text, valid_beats
 from pulsewatch.schemas import BEAT_LOG_SCHEMA, STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import stream_log
 from pulsewatch.sources.publish import heartbeat_log_writer, log_ends
+from pulsewatch.streaming.silence import track_with_silence
 from pulsewatch.streaming.sinks import batch_folder_writer, status_log_writer, write_batch_once
 from pulsewatch.streaming.trackers import (
     beat_stream,
@@ -146,6 +147,31 @@ def start_warm_tracker(
     return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", bounded, state_partitions, ROCKSDB)
 
 
+def start_silence_tracker(
+    spark: SparkSession,
+    source: str,
+    status_log_path: str,
+    checkpoint: str,
+    delay_seconds: int = 30,
+    timeout_seconds: float = 90,
+    look_seconds: float | None = None,
+    files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
+    name: str = "silence_tracker",
+) -> StreamingQuery:
+    """Run the event-clock tracker until stopped, reporting machines even if no message arrives any more.
+
+    A silence of the whole fleet shows after two looks; by default these take
+    as long as the timeout and the watermark's delay together.
+    """
+    envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
+    # The deduplication also drops late messages, which the wall clock's timers would not.
+    beats = parse_envelopes(dedup_envelopes(envelopes, delay_seconds)).where(F.col("machine_name").isNotNull())
+    look_seconds = look_seconds or (timeout_seconds + delay_seconds) / 2
+    changes = track_with_silence(beats, timeout_seconds, look_seconds)
+    return _start(changes, status_log_writer(status_log_path), checkpoint, name, "append", False, state_partitions, ROCKSDB)
+
+
 def start_beat_counts(
     spark: SparkSession,
     source: str,
