@@ -14,11 +14,14 @@ only change the history of
 For those machines only the changes from that cut onward are recomputed,
 from the stored beats at or after the cut; stored beats are partitioned by
 UTC date so older dates are not read.  Every other change is kept.  Beats
-are stored once, with the increment that brought them; the history and each
-machine's last beat are kept as versions, one per increment, so rerunning
-an increment replaces its own output and leaves the result unchanged.
+are stored once, with the increment that brought them.  The history and each
+machine's last beat are tables in buckets by machine, of which only those with
+machines concerned are rewritten.  Rerunning an increment replaces its beats
+and leaves the result unchanged.
 """
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +29,23 @@ from pyspark.sql import functions as F
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros, utc_date
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.heartbeats import valid_beats
-from pulsewatch.streaming.upserts import read_table
+from pulsewatch.session import path_exists
+from pulsewatch.sources.stored import BUCKET, bucket_of_key, change_parts, read_parts, start_parts
 
-VERSION = "snapshot="
 STORED_BEATS = "machine_name STRING, event_time TIMESTAMP, event_date DATE, increment INT"
 
 
-def _write(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}{int(version):012d}")
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_parts(spark, path, BUCKET).drop(BUCKET) if path_exists(spark, path) else None
 
 
-def _fs_has(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _change(spark: SparkSession, path: str, machines: DataFrame, change: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Rewrite the buckets of a table that hold the given machines; ``change`` gets None for a new table."""
+    dealt = lambda df: df.withColumn(BUCKET, bucket_of_key("machine_name"))
+    if path_exists(spark, path):
+        change_parts(spark, path, BUCKET, dealt(machines.select("machine_name")), lambda old: dealt(change(old.drop(BUCKET))))
+    else:
+        start_parts(dealt(change(None)), path, BUCKET)
 
 
 def merge_increment(
@@ -62,8 +68,8 @@ def merge_increment(
 
 
 def _merge(spark, new_beats, root, version, width, timeout_seconds):
-    last = read_table(spark, f"{root}/last_beats", before=version)
-    history = read_table(spark, f"{root}/history", before=version)
+    last = _read(spark, f"{root}/last_beats")
+    history = _read(spark, f"{root}/history")
 
     # Instants travel as microseconds, which no local time zone can shift.
     inc_latest = new_beats.agg(F.max(micros("event_time"))).first()[0]
@@ -90,20 +96,20 @@ def _merge(spark, new_beats, root, version, width, timeout_seconds):
             cuts = cuts.unionByName(closing_cuts).groupBy("machine_name").agg(F.min("cut").alias("cut"))
     cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of)
+        return _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, new_as_of)
     finally:
         cuts.unpersist()
 
 
-def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, last, new_as_of):
+def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, new_as_of):
     earliest_cut = cuts.agg(F.min(utc_date("cut"))).first()[0]  # None when nothing changes
 
     beats_path = f"{root}/beats"
     new_rows = new_beats.withColumn("event_date", utc_date("event_time")).withColumn("increment", F.lit(int(version)))
-    if earliest_cut is not None and _fs_has(spark, beats_path):
+    if earliest_cut is not None and path_exists(spark, beats_path):
         stored = (
             spark.read.schema(STORED_BEATS).option("basePath", beats_path).parquet(beats_path)
-            .where((F.col("event_date") >= F.lit(earliest_cut)) & (F.col("increment") < F.lit(int(version))))
+            .where((F.col("event_date") >= F.lit(earliest_cut)) & (F.col("increment") != F.lit(int(version))))
             .select("machine_name", "event_time")
         )
         beats = stored.unionByName(new_beats)
@@ -111,17 +117,16 @@ def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, la
         beats = new_beats
     redo = beats.join(cuts, "machine_name").where(F.col("event_time") >= F.col("cut")).select("machine_name", "event_time")
     changes = R.status_changes(redo, timeout_seconds, as_of=F.timestamp_micros(F.lit(new_as_of)))
-    if history is None:
-        merged = changes
-    else:
-        kept = history.join(cuts, "machine_name", "left").where(
-            F.col("cut").isNull() | (F.col("run_start") < F.col("cut"))
-        )
-        merged = kept.select(*changes.columns).unionByName(changes)
 
-    latest = new_beats.groupBy("machine_name").agg(F.max("event_time").alias("last_beat"))
-    if last is not None:
-        latest = last.unionByName(latest).groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
+    def history(old: DataFrame | None) -> DataFrame:
+        if old is None:
+            return changes
+        kept = old.join(cuts, "machine_name", "left").where(F.col("cut").isNull() | (F.col("run_start") < F.col("cut")))
+        return kept.select(*changes.columns).unionByName(changes)
+
+    def last_beats(old: DataFrame | None) -> DataFrame:
+        new = new_beats.withColumnRenamed("event_time", "last_beat")
+        return (new if old is None else old.unionByName(new)).groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
 
     (
         new_rows.write.mode("overwrite")
@@ -129,6 +134,6 @@ def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, history, la
         .partitionBy("event_date", "increment")
         .parquet(beats_path)
     )
-    _write(latest, f"{root}/last_beats", version)
-    _write(merged, f"{root}/history", version)
-    return read_table(spark, f"{root}/history")
+    _change(spark, f"{root}/history", cuts, history)
+    _change(spark, f"{root}/last_beats", new_beats, last_beats)
+    return _read(spark, f"{root}/history")

@@ -443,17 +443,22 @@ def broker_record_stream(spark: SparkSession, folder: str, files_per_batch: int
     return stream_log(spark, folder, BROKER_RECORD_SCHEMA, max_files_per_trigger=files_per_batch)
 
 
-def broker_writer(output: str, topic: str):
+def broker_writer(output: str | None, topic: str, fmt: str | None = None, options: dict[str, str] | None = None):
     """A ``foreachBatch`` function publishing each batch's changes as broker records.
 
-    Records of a batch land in that batch's own folder, and a replayed batch
-    that is already complete is skipped, so every change is delivered once.  With a live
-    broker, the same records go to ``format("kafka")``; keys let consumers
-    drop the redeliveries a broker can produce.
+    With ``fmt``, records are appended through that Spark format, for instance
+    ``"kafka"`` with ``{"kafka.bootstrap.servers": ...}``.  A batch replayed
+    after a failure is then sent again; each record's key and value are the
+    same, so consumers can drop it.  Without ``fmt``, records go to the folder
+    ``output``, one folder per batch, and a complete batch is skipped.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(records_from_changes(batch, topic), output, batch_id)
+        records = records_from_changes(batch, topic)
+        if fmt:
+            records.write.format(fmt).options(**(options or {})).mode("append").save()
+        else:
+            write_batch_once(records, output, batch_id)
 
     return write
 
@@ -461,20 +466,22 @@ def broker_writer(output: str, topic: str):
 def start_tracker_to_broker(
     spark: SparkSession,
     source: str,
-    output: str,
+    output: str | None,
     checkpoint: str,
     topic: str = "state",
+    fmt: str | None = None,
+    options: dict[str, str] | None = None,
     delay_seconds: int = 30,
     grace_ms: int = 1000,
     files_per_batch: int | None = 1,
     bounded: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """The watermark-clock tracker in update mode, publishing its changes as broker records."""
+    """The watermark-clock tracker in update mode, publishing its changes as broker records (see ``broker_writer``)."""
     envelopes = stream_log(spark, source, BEAT_LOG_SCHEMA, max_files_per_trigger=files_per_batch)
     changes = track_by_watermark(presence_stream(parse_envelopes(envelopes), delay_seconds), grace_ms,
                                  output_mode="update")
-    return _start(changes, broker_writer(output, topic), checkpoint, "tracker_to_broker", "update", bounded, state_partitions)
+    return _start(changes, broker_writer(output, topic, fmt, options), checkpoint, "tracker_to_broker", "update", bounded, state_partitions)
 
 
 def start_live_tail(

@@ -1,18 +1,20 @@
-"""Keyed tables kept current from a stream by upsert.
-
-Each micro-batch folds its rows into the table: per key, the row that is
-newest by an ordering wins, so an older row never replaces a newer one and
-applying a batch twice changes nothing.  The table is stored as snapshots,
-one folder per micro-batch (``snapshot=<batch id>``); a snapshot is built
-from the previous one and the batch, and readers take the latest complete
-snapshot.  Writing a batch again replaces only its own snapshot, which makes
-the sink exactly-once across restarts.  The tables kept this way have one
-row per machine, so a snapshot is small next to the stream feeding it.
+"""Keyed tables kept current from a stream by upsert, and small tables kept batch by batch.
+
+An upserted table holds one row per key, dealt to buckets by the key.  A
+micro-batch folds its rows into the buckets that it has keys of: per key, the
+row that is newest by an ordering wins, so an older row never replaces a newer
+one and applying a batch twice changes nothing.  Files of other buckets stay.
+
+Small tables of a few rows, such as where each log partition ends, are kept as
+one snapshot per micro-batch.  A replayed batch starts from the one before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.session import path_exists
+from pulsewatch.sources.stored import BUCKET, bucket_of_key, change_parts, read_parts, start_parts
+
 SNAPSHOT_PREFIX = "snapshot="
 
 
@@ -51,16 +53,27 @@ def newest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def upsert_writer(path: str, key: str, order: list[str]):
-    """A ``foreachBatch`` function upserting each batch into the keyed table at ``path``."""
+def upsert_writer(path: str, key: str, order: list[str], buckets: int = 16):
+    """A ``foreachBatch`` function upserting each batch into the keyed table at ``path``.
+
+    A table keeps its number of buckets for life.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = newest_per_key(batch, key, order)
-        current = read_table(spark, path, before=batch_id)
-        merged = incoming if current is None else newest_per_key(
-            current.select(*incoming.columns).unionByName(incoming), key, order
-        )
-        merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{int(batch_id):012d}")
+        incoming = newest_per_key(batch, key, order).withColumn(BUCKET, bucket_of_key(key, buckets)).persist()
+        merge = lambda old: newest_per_key(old.unionByName(incoming), key, order)
+        try:
+            if not path_exists(spark, path):
+                start_parts(incoming, path, BUCKET)
+            else:
+                change_parts(spark, path, BUCKET, incoming, merge)
+        finally:
+            incoming.unpersist()
 
     return write
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an upserted table."""
+    return read_parts(spark, path, BUCKET).drop(BUCKET)

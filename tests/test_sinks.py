@@ -13,8 +13,9 @@ from pulsewatch.schemas import STATUS_LOG_SCHEMA
 from pulsewatch.sources.archive import read_beat_log
 from pulsewatch.sources.broker import envelopes_from_records, records_from_changes
 from pulsewatch.sources.publish import heartbeat_messages, publish_heartbeats
+from pulsewatch.streaming.jobs import broker_writer
 from pulsewatch.streaming.sinks import BATCH_SEQUENCE_STRIDE, status_messages, write_batch_once
-from pulsewatch.streaming.upserts import read_table, upsert_writer
+from pulsewatch.streaming.upserts import read_upserted, upsert_writer
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -31,11 +32,38 @@ def test_upsert_keeps_newest_and_is_idempotent(spark):
     second = spark.createDataFrame([("a", _t(1), 4), ("b", _t(5), 9), ("c", _t(0), 5)], schema)
     write(first, 0)
     write(second, 1)
-    got = sorted(tuple(r) for r in read_table(spark, path).collect())
+    got = sorted(tuple(r) for r in read_upserted(spark, path).collect())
     want = [("a", _t(10), 1), ("b", _t(5), 9), ("c", _t(0), 5)]
     assert got == want
     write(second, 1)
-    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == want
+    assert sorted(tuple(r) for r in read_upserted(spark, path).collect()) == want
+
+
+def test_upsert_leaves_other_buckets_alone(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write = upsert_writer(path, "machine_name", ["seq"], buckets=8)
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+    write(spark.createDataFrame([], "machine_name string, seq long"), 0)
+    assert read_upserted(spark, path).count() == 0
+    write(spark.range(200).selectExpr("concat('m', id) AS machine_name", "id AS seq"), 1)
+    before = files()
+    write(spark.createDataFrame([("m7", 999)], "machine_name string, seq long"), 2)
+    after = files()
+    changed = {p.parent for p, _ in set(before.items()) ^ set(after.items())}
+    assert len(changed) == 1 and len({p.parent for p in after}) == 8
+    rows = dict(map(tuple, read_upserted(spark, path).collect()))
+    assert len(rows) == 200 and rows["m7"] == 999 and rows["m8"] == 8
+
+
+def test_changes_go_to_any_spark_format(spark, tmp_path):
+    # A file format stands in for a broker, whose connector may not be installed.
+    changes = spark.createDataFrame([("a", _t(0), "Healthy")], "machine_name string, change_time timestamp, status string")
+    write = broker_writer(None, "state", "json", {"path": str(tmp_path / "out"), "compression": "gzip"})
+    write(changes, 0)
+    write(changes, 1)
+    assert {p.suffix for p in (tmp_path / "out").glob("part-*")} == {".gz"}
+    rows = spark.read.json(str(tmp_path / "out")).selectExpr("cast(unbase64(key) AS string) AS key", "topic").collect()
+    assert [tuple(r) for r in rows] == [("a", "state")] * 2
 
 
 def test_strict_decode_fails_on_bad_body(spark):
