@@ -32,6 +32,8 @@ from pulsewatch.operators.heartbeats import valid_beats
 from pulsewatch.session import path_exists
 from pulsewatch.sources.stored import BUCKET, bucket_of_key, change_parts, read_parts, start_parts
 
+# Parts of the stored tables; a table keeps their number for life.
+BUCKETS = 16
 STORED_BEATS = "machine_name STRING, event_time TIMESTAMP, event_date DATE, increment INT"
 
 
@@ -41,7 +43,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _change(spark: SparkSession, path: str, machines: DataFrame, change: Callable[[DataFrame | None], DataFrame]) -> None:
     """Rewrite the buckets of a table that hold the given machines; ``change`` gets None for a new table."""
-    dealt = lambda df: df.withColumn(BUCKET, bucket_of_key("machine_name"))
+    dealt = lambda df: df.withColumn(BUCKET, bucket_of_key("machine_name", BUCKETS))
     if path_exists(spark, path):
         change_parts(spark, path, BUCKET, dealt(machines.select("machine_name")), lambda old: dealt(change(old.drop(BUCKET))))
     else:

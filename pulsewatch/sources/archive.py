@@ -69,13 +69,16 @@ def stream_log(
     schema=BEAT_LOG_SCHEMA,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = "365d",
 ) -> DataFrame:
     """A folder of log files read as a stream, files taken in arrival order.
 
     With ``max_files_per_trigger=1`` each landed file is its own micro-batch,
     which makes batch boundaries (and so watermark-driven results) repeatable.
+    Spark skips files whose modification time is more than ``max_file_age``
+    behind the newest one, and remembers the names of all younger ones.
     """
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false").option("maxFileAge", max_file_age)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.load(path)

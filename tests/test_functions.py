@@ -71,6 +71,10 @@ def test_sender_time_forms(spark):
         ("2026-02-30T10:00:01Z", None),
         ("2026-03-02T10:00:01.1234567890Z", None),
         ("12.5", None),
+        ("2026-03-02T10:00:00+19:00", dt.datetime(2026, 3, 1, 15, tzinfo=UTC)),
+        ("2026-03-02T10:00:00.5-18:30", dt.datetime(2026, 3, 3, 4, 30, 0, 500000, tzinfo=UTC)),
+        ("2026-03-02T10:00:00Z\n", None),
+        ("123\n", None),
         (None, None),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "t string")

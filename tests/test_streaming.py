@@ -165,3 +165,22 @@ def test_event_clock_restart_neither_repeats_nor_loses_changes(spark):
     # The extra batch without data at the stop moves the watermark, which can only drop late beats;
     # these beats arrive in time order, so both runs see the same beats.
     assert twice == once
+
+
+def test_tracker_runs_until_stopped(spark, tmp_path):
+    root = str(tmp_path)
+    write_batches(spark, [[("a", 100), ("a", 105)], [("a", 300)]], f"{root}/in")
+    q = start_event_tracker(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", timeout_seconds=10, bounded=False)
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+        write_batches(spark, [[("a", 900)]], f"{root}/more")
+        later = f"{root}/in/batch-9999.parquet"
+        os.rename(f"{root}/more/batch-0000.parquet", later)
+        os.utime(later)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = spark.read.parquet(f"{root}/out").select("machine_name", "change_time", "status").collect()
+    got = sorted(((r.change_time - EPOCH).total_seconds(), r.status) for r in out)
+    assert got[:3] == [(100, I), (105, H), (115, U)] and not q.isActive
