@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.quality_rules import text_words
-from pulsewatch.llm.tables import let, text_or_empty
+from pulsewatch.llm.tables import let, saved, text_or_empty
 
 LEAST_LENGTH = 16
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
@@ -65,11 +65,14 @@ def word_parts(word: Column, before: Column, pattern: str) -> Column:
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Candidates of every text with their features; further columns of ``docs`` are kept.
 
-    New columns: ``word_index`` (0-based), ``candidate``, ``FEATURES``.  A word
-    gives a row for each of its candidates.  Texts that are null, empty or
-    without candidates give no row.
+    New columns: ``word_index`` (0-based), ``candidate``, ``FEATURES``; they
+    replace columns of these names.  A word gives a row for each of its
+    candidates.  Texts that are null, empty or without candidates give no row.
     """
-    words = text_words(text_or_empty())
+    # The columns travel under names that no step uses.
+    kept = {f"kept_{i}": c for i, c in enumerate(docs.columns) if c not in ("word_index", "candidate", *FEATURES)}
+    docs = docs.select(text_or_empty().alias("text"), F.col(path).alias("path"), *[F.col(f"`{c}`").alias(k) for k, c in kept.items()])
+    words = text_words(F.col("text"))
 
     def telling(w: Column) -> Column:
         """Words that may hold candidates, with their neighbours."""
@@ -90,11 +93,11 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         return let(F.transform(w, lambda x: x.rlike(ABOUT_SECRETS)), told)
 
     long = F.filter(word_parts(F.col("word"), F.col("before"), CANDIDATE), lambda x: x["candidate"].rlike(r"\d"))
-    values = F.filter(word_parts(F.col("word"), F.col("before"), VALUE), lambda x: x["lead"].rlike(ABOUT_SECRETS))
+    values = F.filter(word_parts(F.col("word"), F.col("before"), VALUE), lambda x: x["lead"].rlike(ABOUT_SECRETS) & x["candidate"].rlike(r"[\p{L}\p{N}]"))
     new = lambda found: F.filter(values, lambda x: ~F.exists(found, lambda y: y["candidate"] == x["candidate"]))
     parts = F.when(F.col("named"), let(long, lambda found: F.concat(found, new(found)))).otherwise(long)
-    found = docs.select(*docs.columns, F.inline(let(words, telling)))
-    found = found.select(*docs.columns, "word_index", "word", "after", F.inline(parts))
+    found = docs.select("path", *kept, F.inline(let(words, telling)))
+    found = found.select("path", *kept, "word_index", "word", "after", F.inline(parts))
     c = F.col("candidate")
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / F.length(c)
     parts = F.transform(F.regexp_extract_all(c, F.lit(r"([A-Z]?[a-z]{2,}|[A-Z]{3,})"), F.lit(1)), F.lower)
@@ -111,31 +114,37 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         .withColumn("coverage", F.aggregate(known, F.lit(0), lambda a, p: a + F.length(p)) / F.length(c))
         .withColumn("about_secrets", lead.rlike(ABOUT_SECRETS).cast("double"))
         .withColumn("about_names", F.concat_ws(" ", lead, "after").rlike(ABOUT_NAMES).cast("double"))
-        .withColumn("test_path", F.coalesce(F.col(path).rlike(TEST_PATH), F.lit(False)).cast("double"))
+        .withColumn("test_path", F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"))
         .withColumn("quoted", F.col("word").rlike("[\"']").cast("double"))
         .withColumn("assigned", lead.rlike("[=:]").cast("double"))
-        .drop("word", "lead", "after")
+        .select(*[F.col(k).alias(c) for k, c in kept.items()], "word_index", "candidate", *FEATURES)
     )
 
 
-def train_scanner(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 3) -> PipelineModel:
+def train_scanner(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 3) -> PipelineModel | None:
     """A forest from labelled findings: text, source, finding (the token) and is_secret (boolean).
 
     Rows whose finding is not among the text's candidates teach nothing.
+    Without examples of both kinds there is no forest, and None is returned.
     """
     labelled = candidates(findings).where(F.col("candidate") == F.col("finding"))
     labelled = labelled.withColumn("label", F.col("is_secret").cast("double")).na.drop(subset=["label"])
+    labelled = saved(labelled.select("label", *FEATURES), "labelled-findings")  # training reads it many times
+    if labelled.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
 
 
-def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
     """Every candidate in ``docs`` with the forest's verdict.
 
-    Columns: doc_id, word_index, candidate, secret_probability, is_secret.
+    Columns: doc_id, word_index, candidate, secret_probability, is_secret;
+    the last two are null without a forest.
     """
-    judged = model.transform(candidates(docs.select("doc_id", "text", "source")).drop("text"))
-    probability = vector_to_array("probability")[1]
+    found = candidates(docs.select("doc_id", "text", "source")).drop("text")
+    probability = F.lit(None).cast("double") if model is None else vector_to_array("probability")[1]
+    judged = found if model is None else model.transform(found)
     return judged.select(
         "doc_id", "word_index", "candidate", probability.alias("secret_probability"), (probability >= threshold).alias("is_secret")
     )
