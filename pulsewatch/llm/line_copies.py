@@ -129,6 +129,8 @@ def candidate_pairs(docs: DataFrame, settled: DataFrame, frequent: tuple[np.ndar
     ``settled`` has the settled sets of each document (mark, nodes);
     ``frequent`` the known words in order and their ranks, most frequent last.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more; less similar lines would be missed")
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     schema = "shard int, size long, words binary, nodes binary, places binary"
 

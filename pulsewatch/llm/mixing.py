@@ -8,9 +8,8 @@ until their words fill the remaining budget.  Better documents tend to have
 smaller keys, and keys come from a hash, so a rerun gives the same mix.
 
 A source may hold most of the corpus, so its documents are never sorted in
-one task: keys fall into ``KEY_BUCKETS`` ordered buckets, sums per bucket give
-each bucket's starting position, and only documents of one bucket are sorted
-together.
+one task: keys fall into ordered buckets, sums per bucket give each bucket's
+starting position, and only documents of one bucket are sorted together.
 """
 
 from collections.abc import Sequence
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from pulsewatch.llm.tables import SPACES, saved, text_or_empty, word_count
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
-KEY_BUCKETS = 4096
+# Buckets for each e-fold of the keys.
+BUCKETS_PER_FOLD = 1024
 
 
 def quality_weight(text: Column) -> Column:
@@ -31,6 +31,15 @@ def quality_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.05), share * share)
 
 
+def key_bucket(key: Column) -> Column:
+    """The bucket of an exponential key; buckets are ordered as their keys.
+
+    A document's weight only shifts the logarithm of its key.  So equal steps
+    of the logarithm hold at most 0.04 % of a source each, whatever the weights.
+    """
+    return F.floor(F.log(key) * BUCKETS_PER_FOLD).cast("int")
+
+
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, total: float = 1.5, max_epochs: float = 2.0
 ) -> DataFrame:
@@ -90,8 +99,7 @@ def mix_sources(
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 12) + 0.5) / F.lit(float(1 << 52))
     key = -F.log(draw) / rate
     sized = saved(docs.select("doc_id", "source", word_count(text).alias("size"), key.alias("key")), "mixing-sizes")
-    bucket = F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS).cast("int")
-    sized = sized.withColumn("bucket", F.least(bucket, F.lit(KEY_BUCKETS - 1)))
+    sized = sized.withColumn("bucket", key_bucket(F.col("key")))
     parts = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     parts = saved(parts, "mixing-buckets")
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, total, max_epochs)

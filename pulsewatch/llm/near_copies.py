@@ -260,6 +260,8 @@ def near_copies(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame
     Texts without words (null, empty, blank) are linked with nothing.
     Repeated rows are linked.  Further columns of ``docs`` are ignored.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more; less similar texts would be missed")
     spark, real = docs.sparkSession, lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     owned = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text_or_empty().alias("text"))
     described = saved(describe(owned, width), "near-copies-facts")

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from pulsewatch.llm.exact_copies import find_copies
 from pulsewatch.llm.graph import components
 from pulsewatch.llm.line_copies import line_classes, remove_repeated_lines, repeated_lines
@@ -118,3 +120,9 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 1 for i in range(1, 41)}, **{100 + i: 100 for i in range(50)}}
+
+
+def test_thresholds_that_would_miss_copies_are_refused(docs):
+    for find in (near_copies, repeated_lines, line_classes):
+        with pytest.raises(ValueError, match="80"):
+            find(docs, percent=79)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.mixing import mix_sources, mixed_documents
+from pulsewatch.llm.mixing import key_bucket, mix_sources, mixed_documents
 from pulsewatch.llm.packing import bucket_lengths, pack_documents
 from pulsewatch.llm.quality_model import train_quality_model, with_quality
 from pulsewatch.llm.quality_rules import judge_documents, without_frequent_lines
@@ -45,6 +45,15 @@ def test_packing_covers_every_token_once(docs):
     assert pack_documents(docs.limit(0), file).count() == 0
 
 
+def test_sampling_keys_spread_over_buckets(spark):
+    rows = spark.range(200_000).select(F.col("id") % 3, (-F.log(F.rand(5)) / F.get(F.array(F.lit(0.05), F.lit(0.1), F.lit(1.0)), F.col("id") % 3)).alias("key"))
+    placed = rows.toDF("weight", "key").withColumn("bucket", key_bucket(F.col("key")))
+    for counted in (placed, placed.where("weight = 0")):
+        assert counted.groupBy("bucket").count().agg(F.max("count")).first()[0] < 0.002 * counted.count()
+    spans = placed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).orderBy("bucket").collect()
+    assert all(a.high < b.low for a, b in zip(spans, spans[1:]))
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs).collect()
     assert len(rows) == docs.count()
