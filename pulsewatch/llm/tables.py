@@ -42,10 +42,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def small_or_plain(df: DataFrame, row_bytes: int, max_bytes: int = 32 << 20) -> DataFrame:
+def small_or_plain(df: DataFrame, row_bytes: int, items: str | None = None, max_bytes: int = 32 << 20) -> DataFrame:
     """``df``, marked for broadcast if its counted rows of ``row_bytes`` fit in ``max_bytes``.
 
-    Meant for saved tables of fixed-width rows, whose count is read from file
-    footers.  Larger tables are joined by shuffling.
+    Meant for saved tables, which are quick to count.  If rows hold an array,
+    ``items`` names it, and each of its elements counts as a row.  Larger
+    tables are joined by shuffling.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= max_bytes else df
+    rows = df.count() if items is None else df.agg(F.coalesce(F.sum(1 + F.size(items)), F.lit(0))).first()[0]
+    return F.broadcast(df) if rows * row_bytes <= max_bytes else df

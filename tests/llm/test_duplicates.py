@@ -1,6 +1,7 @@
 """Exact copies, near copies, repeated passages and lines against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -98,18 +99,48 @@ def test_line_classes(spark):
     for i, r in rows.items():
         mine = [k for j, k in links if j == i]
         assert r.n_lines == len(mine) and r.repeated == [k for k in mine if any(x < (i, k) for x in links[i, k])]
-        assert r.links == [len(links[i, k]) for k in r.repeated]
+        for k, *earlier in zip(r.repeated, r.earlier_docs, r.earlier_lines):
+            assert tuple(earlier) < (i, k) and tuple(earlier) in links[i, k]
         named |= {(i, k): c for k, c in zip(r.repeated, r.classes)}
     assert len({named[x] for x in [(3, 0), (4, 0), (5, 0), (6, 1)]}) == 1 and len(set(named.values())) == 4
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}.keys() == {0, 2, 6, 7}
 
 
+def test_classes_of_a_large_family_of_lines(spark):
+    # Made-up lines: variants of one line, of which many are similar to some variants only.
+    chance = random.Random(5)
+    base = [f"word{k}" for k in range(20)]
+    lines = [" ".join(f"own{chance.randrange(40)}" if chance.random() < 0.12 else w for w in base) for _ in range(300)]
+    sets = [set(x.split()) for x in lines]
+    near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    family = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        if near(sets[a], sets[b]) and family[a] != family[b]:
+            family = [family[a] if f == family[b] else f for f in family]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in line_classes(docs).collect()}
+    assert {i for i, r in rows.items() if r.repeated} == {i for i in rows if any(near(sets[i], sets[j]) for j in range(i))}
+    pairs = {(family[i], r.classes[0]) for i, r in rows.items() if r.repeated}
+    assert len(pairs) == len({f for f, _ in pairs}) == len({c for _, c in pairs})
+    assert {r.doc_id for r in repeated_lines(docs).collect() if r.repeated} == {i for i, r in rows.items() if r.repeated}
+
+
 def test_documents_without_lines_left_go(docs):
     left = remove_repeated_lines(docs)
     assert left.columns == docs.columns
     assert {1, 2, 9, 10, 11}.isdisjoint({r.doc_id for r in left.collect()})
 
 
+def test_scraps_of_near_copies_go(spark):
+    # Made-up documents: two share 11 of 12 lines, a third has one of these lines and much of its own.
+    common = [" ".join(f"w{k}x{i}" for i in range(8)) for k in range(11)]
+    own = lambda name, n: "\n".join(" ".join(f"{name}{k}x{i}" for i in range(8)) for k in range(n))
+    texts = ["\n".join([*common, own("a", 1)]), "\n".join([*common, own("b", 1)]), "\n".join([common[0], own("c", 3)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs, least_left=25).collect()}
+    assert left == {0: texts[0], 2: own("c", 3)}
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for operator in (find_copies, near_copies, remove_repeated_passages, repeated_lines, keep_one_per_family):
