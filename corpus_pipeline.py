@@ -21,8 +21,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left empty go."""
-    return remove_repeated_lines(docs)
+    """Documents without lines that an earlier one has; those of which under a quarter is left go.
+
+    A near copy keeps at most about a fifth of its words, a scrap that no later
+    stage could tell from a short document.
+    """
+    return remove_repeated_lines(docs, least_left=25)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
