@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions.clock import parse_sender_time
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, floor_multiple, floor_time, micros, seconds_between, utc_hour
-from pulsewatch.operators.heartbeats import with_heartbeat
+from pulsewatch.operators.heartbeats import machine_times, with_heartbeat
 from pulsewatch.operators.sequences import distribution_stats, neighbour_pairs
 from pulsewatch.schemas import POSITION
 
 # Width of the time ranges used to order a machine's beats without one task per machine.
 GAP_BUCKET_MICROS = 3600 * MICROS_PER_SECOND
+# A sender pauses at least this long after each beat.
+SENDER_PAUSE_MICROS = 500_000
 # Accuracy of the approximate percentile sketches (relative rank error 1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the approximate distinct counts.
@@ -261,3 +263,25 @@ def clock_skew_quantiles_approx(beat_log: DataFrame) -> DataFrame:
         F.percentile_approx("skew", [0.05, 0.5, 0.95], PERCENTILE_ACCURACY).alias("q"),
     )
     return per.select("machine_name", "samples", *[F.col("q")[i].alias(n) for i, n in enumerate(["p05", "p50", "p95"])])
+
+
+def shared_names(beat_log: DataFrame, pause_micros: int = SENDER_PAUSE_MICROS) -> DataFrame:
+    """How many senders at least use each machine name at once, by the senders' own clocks.
+
+    Beats of one name that lie less than a sender's pause apart come from
+    different senders.  Beats are counted within ranges of an hour, so a name
+    that thousands of cloned hosts share spreads over many tasks; a beat at the
+    start of a range also stands at the end of the one before it.
+    """
+    beats = machine_times(beat_log).where(F.col("machine_time_utc").isNotNull())
+    beats = beats.select("machine_name", "machine_time_utc", micros("machine_time_utc").alias("at")).distinct()
+    own = floor_multiple(F.col("at"), GAP_BUCKET_MICROS)
+    before = floor_multiple(F.col("at") - pause_micros, GAP_BUCKET_MICROS)
+    placed = beats.withColumn("own", own).withColumn("bucket", F.explode(F.array_distinct(F.array(own, before))))
+    soon = Window.partitionBy("machine_name", "bucket").orderBy("at").rangeBetween(0, pause_micros - 1)
+    counted = placed.withColumn("senders", F.count("*").over(soon)).where(F.col("bucket") == F.col("own"))
+    return counted.groupBy("machine_name").agg(
+        F.count("*").alias("beats"),
+        F.max("senders").alias("senders_at_least"),
+        F.min(F.when(F.col("senders") > 1, F.col("machine_time_utc"))).alias("first_overlap"),
+    )

@@ -190,3 +190,19 @@ FROM skews GROUP BY machine_name"""
 def clock_skew_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate spread of each machine's clock skew."""
     return T.clock_skew_quantiles_approx(beat_log(spark, base_dir))
+
+
+def shared_machine_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machine names that several senders use at once, whose outages the tracker cannot see."""
+    return T.shared_names(beat_log(spark, base_dir))
+
+
+SHARED_MACHINE_NAMES_SQL = f"""WITH {BEATS_SQL},
+times AS (SELECT DISTINCT machine_name, {SENDER_TIME_SQL.replace('mt', 'machine_time')} AS t FROM valid),
+counted AS (
+  SELECT machine_name, t, count(*) OVER (PARTITION BY machine_name ORDER BY t
+         RANGE BETWEEN CURRENT ROW AND INTERVAL 499999 MICROSECOND FOLLOWING) AS senders
+  FROM times WHERE t IS NOT NULL
+)
+SELECT machine_name, count(*) AS beats, max(senders) AS senders_at_least, min(t) FILTER (WHERE senders > 1) AS first_overlap
+FROM counted GROUP BY machine_name"""

@@ -32,6 +32,7 @@ JOBS = [
     (traffic.beats_per_hub_hour, traffic.BEATS_PER_HUB_HOUR_SQL),
     (traffic.partition_balance, traffic.PARTITION_BALANCE_SQL),
     (traffic.name_variants, traffic.NAME_VARIANTS_SQL),
+    (traffic.shared_machine_names, traffic.SHARED_MACHINE_NAMES_SQL),
     (traffic.beat_gap_stats, traffic.BEAT_GAP_STATS_SQL),
     (traffic.beat_interval_estimate, traffic.BEAT_INTERVAL_ESTIMATE_SQL),
     (traffic.clock_skew_per_machine, traffic.CLOCK_SKEW_PER_MACHINE_SQL),

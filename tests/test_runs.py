@@ -10,6 +10,7 @@ from pulsewatch.operators.incremental import merge_increment
 from pulsewatch.operators.runs import status_changes
 from pulsewatch.operators import runs as R
 from pulsewatch.operators.sequences import neighbour_pairs
+from pulsewatch.operators.traffic import shared_names
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -189,3 +190,13 @@ def test_increments_without_readable_beats_and_far_zones(spark, tmp_path):
         assert history.count() == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_names_shared_by_senders(spark):
+    # Milliseconds around a full hour, at which the counting ranges meet; exactly 500 ms apart is one sender.
+    times = {"one": [0, 500, 1000], "clones": [3_599_600, 3_599_900, 3_600_000, 3_600_099, 3_600_100], "resent": [7, 7, 3_600_000]}
+    beats = [(name, t) for name, at in times.items() for t in at]
+    rows = [("h", "0", i, EPOCH, b'{"machine_name":"%s","machine_time":%d}' % (n.encode(), t), EPOCH) for i, (n, t) in enumerate(beats)]
+    log = spark.createDataFrame(rows, "hub string, partition_id string, sequence_number long, enqueued_time timestamp, body binary, landed_at timestamp")
+    found = shared_names(log).withColumn("first_overlap", F.unix_millis("first_overlap"))
+    assert sorted(map(tuple, found.collect())) == [("clones", 5, 4, 3_599_600), ("one", 3, 1, None), ("resent", 2, 1, None)]
