@@ -1,23 +1,21 @@
 """Keeping the status history table current increment by increment.
 
-Rebuilding the history from the whole archive every hour repeats work for
-machines that did not change.  An increment of newly landed heartbeats can
-only change the history of
+Rebuilding the history from the whole archive every hour repeats work.  An
+increment of newly landed heartbeats can only change the history of
 
 * machines with beats in the increment: a late beat may fill a gap and
-  withdraw an earlier Unhealthy change, but only from the run in progress at
-  the machine's earliest new beat onward, since earlier runs end more than
-  the timeout before any new beat; and
+  withdraw an earlier Unhealthy change; and
 * machines whose last run was still open and whose deadline (last beat +
   timeout) the new end of data (``as_of``) has now passed.
 
-For those machines only the changes from that cut onward are recomputed,
-from the stored beats at or after the cut; stored beats are partitioned by
-UTC date so older dates are not read.  Every other change is kept.  Beats
-are stored once, with the increment that brought them.  The history and each
-machine's last beat are tables in buckets by machine, of which only those with
-machines concerned are rewritten.  Rerunning an increment replaces its beats
-and leaves the result unchanged.
+The stored changes and each machine's last beat tell when each run began and
+ended, so an increment's own runs are joined with those.  Earlier beats are
+not read again, however long a run lasts.  The history and the last beats are
+tables in buckets by machine, of which only those with machines concerned are
+rewritten.  Merging an increment again leaves the result unchanged.
+
+The beats are kept as well, by UTC date and the increment that brought them,
+for building a history with another timeout.
 """
 
 from collections.abc import Callable
@@ -34,7 +32,6 @@ from pulsewatch.sources.stored import BUCKET, bucket_of_key, change_parts, read_
 
 # Parts of the stored tables; a table keeps their number for life.
 BUCKETS = 16
-STORED_BEATS = "machine_name STRING, event_time TIMESTAMP, event_date DATE, increment INT"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,82 +57,56 @@ def merge_increment(
     status, run_start).
     """
     root = root.rstrip("/")
-    width = int(round(timeout_seconds * MICROS_PER_SECOND))
-    new_beats = valid_beats(increment).select("machine_name", "event_time").distinct()
-    new_beats = new_beats.persist(StorageLevel.MEMORY_AND_DISK)
+    beats = valid_beats(increment).select("machine_name", "event_time").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    new_runs = R.machine_runs(beats, timeout_seconds).select("machine_name", "run_start", "healthy_at", "last_beat").persist()
     try:
-        return _merge(spark, new_beats, root, version, width, timeout_seconds)
+        (
+            beats.withColumn("event_date", utc_date("event_time")).withColumn("increment", F.lit(int(version)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "increment")
+            .parquet(f"{root}/beats")
+        )
+        return _merge(spark, new_runs, root, timeout_seconds)
     finally:
-        new_beats.unpersist()
+        new_runs.unpersist()
+        beats.unpersist()
 
 
-def _merge(spark, new_beats, root, version, width, timeout_seconds):
+def _merge(spark: SparkSession, new_runs: DataFrame, root: str, timeout_seconds: float) -> DataFrame:
     last = _read(spark, f"{root}/last_beats")
-    history = _read(spark, f"{root}/history")
+    newest = new_runs.groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
 
     # Instants travel as microseconds, which no local time zone can shift.
-    inc_latest = new_beats.agg(F.max(micros("event_time"))).first()[0]
-    old_as_of = None if last is None else last.agg(F.max(micros("last_beat"))).first()[0]
-    new_as_of = max((t for t in (inc_latest, old_as_of) if t is not None), default=0)
-
-    # Where each touched machine's history must be recomputed from.
-    earliest = new_beats.groupBy("machine_name").agg(F.min("event_time").alias("earliest"))
-    if history is None:
-        cuts = earliest.select("machine_name", F.col("earliest").alias("cut"))
-    else:
-        starts = history.select("machine_name", "run_start").distinct()
-        before = (
-            earliest.join(starts, "machine_name", "left")
-            .groupBy("machine_name", "earliest")
-            .agg(F.max(F.when(F.col("run_start") <= F.col("earliest"), F.col("run_start"))).alias("run_start"))
-        )
-        cuts = before.select("machine_name", F.coalesce("run_start", "earliest").alias("cut"))
-        if last is not None and old_as_of is not None:
-            deadline = F.timestamp_micros(micros("last_beat") + F.lit(width))
-            closing = last.where((micros(deadline) >= old_as_of) & (micros(deadline) < new_as_of)).select("machine_name")
-            last_start = starts.groupBy("machine_name").agg(F.max("run_start").alias("cut"))
-            closing_cuts = closing.join(last_start, "machine_name")
-            cuts = cuts.unionByName(closing_cuts).groupBy("machine_name").agg(F.min("cut").alias("cut"))
-    cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, new_as_of)
-    finally:
-        cuts.unpersist()
-
+    latest = [df.agg(F.max(micros("last_beat"))).first()[0] for df in (last, new_runs) if df is not None]
+    new_as_of = max((t for t in latest if t is not None), default=0)
+    as_of = F.timestamp_micros(F.lit(new_as_of))
 
-def _rewrite(spark, new_beats, root, version, timeout_seconds, cuts, new_as_of):
-    earliest_cut = cuts.agg(F.min(utc_date("cut"))).first()[0]  # None when nothing changes
-
-    beats_path = f"{root}/beats"
-    new_rows = new_beats.withColumn("event_date", utc_date("event_time")).withColumn("increment", F.lit(int(version)))
-    if earliest_cut is not None and path_exists(spark, beats_path):
-        stored = (
-            spark.read.schema(STORED_BEATS).option("basePath", beats_path).parquet(beats_path)
-            .where((F.col("event_date") >= F.lit(earliest_cut)) & (F.col("increment") != F.lit(int(version))))
-            .select("machine_name", "event_time")
-        )
-        beats = stored.unionByName(new_beats)
-    else:
-        beats = new_beats
-    redo = beats.join(cuts, "machine_name").where(F.col("event_time") >= F.col("cut")).select("machine_name", "event_time")
-    changes = R.status_changes(redo, timeout_seconds, as_of=F.timestamp_micros(F.lit(new_as_of)))
+    touched = newest.select("machine_name")
+    if last is not None and latest[0] is not None:
+        deadline = micros("last_beat") + int(round(timeout_seconds * MICROS_PER_SECOND))
+        closing = last.where((deadline >= latest[0]) & (deadline < new_as_of))
+        touched = touched.union(closing.select("machine_name")).distinct()
+    touched = touched.persist()
 
     def history(old: DataFrame | None) -> DataFrame:
         if old is None:
-            return changes
-        kept = old.join(cuts, "machine_name", "left").where(F.col("cut").isNull() | (F.col("run_start") < F.col("cut")))
-        return kept.select(*changes.columns).unionByName(changes)
+            return R.changes_from_runs(R.with_silence(new_runs, timeout_seconds, as_of))
+        known = old.join(touched, "machine_name", "left_semi")
+        if last is not None:
+            known = known.join(last, "machine_name", "left")
+        else:
+            known = known.withColumn("last_beat", F.lit(None).cast("timestamp"))
+        runs = R.join_runs(R.runs_from_changes(known, timeout_seconds).unionByName(new_runs), timeout_seconds)
+        changes = R.changes_from_runs(R.with_silence(runs, timeout_seconds, as_of))
+        return old.join(touched, "machine_name", "left_anti").select(*changes.columns).unionByName(changes)
 
     def last_beats(old: DataFrame | None) -> DataFrame:
-        new = new_beats.withColumnRenamed("event_time", "last_beat")
-        return (new if old is None else old.unionByName(new)).groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
-
-    (
-        new_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "increment")
-        .parquet(beats_path)
-    )
-    _change(spark, f"{root}/history", cuts, history)
-    _change(spark, f"{root}/last_beats", new_beats, last_beats)
+        return newest if old is None else old.unionByName(newest).groupBy("machine_name").agg(F.max("last_beat").alias("last_beat"))
+
+    try:
+        _change(spark, f"{root}/history", touched, history)
+        _change(spark, f"{root}/last_beats", newest, last_beats)
+    finally:
+        touched.unpersist()
     return _read(spark, f"{root}/history")

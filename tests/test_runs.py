@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -172,6 +173,20 @@ def test_incremental_merge_matches_full_rebuild(spark):
     assert sorted(tuple(r) for r in again.select(*full.columns).collect()) == want
 
 
+def test_a_run_goes_on_without_reading_its_earlier_beats(spark, tmp_path):
+    from pulsewatch.schemas import BEAT_LOG_SCHEMA
+
+    log = lambda *times: spark.createDataFrame([("h", "0", t, _ts(t), b'{"machine_name":"m"}', _ts(t)) for t in times], BEAT_LOG_SCHEMA)
+    merge_increment(spark, log(100, 120, 400, 420), str(tmp_path / "first"), 0)
+    for table in ("history", "last_beats"):
+        shutil.copytree(tmp_path / "first" / table, tmp_path / "moved" / table)
+    # 40 s fills no gap but comes before the first run; 470 s extends the last one.
+    history = merge_increment(spark, log(40, 470, 600), str(tmp_path / "moved"), 1)
+    whole = R.status_changes(_beats(spark, [("m", t) for t in (40, 100, 120, 400, 420, 470, 600)]))
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, whole.collect()))
+    assert history.count() == 7
+
+
 def test_increments_without_readable_beats_and_far_zones(spark, tmp_path):
     at = lambda h: dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc)
     rows = lambda *beats: spark.createDataFrame(
