@@ -2,20 +2,19 @@
 
 The watermark moves only while messages arrive.  When every machine stops at
 once, as in a network outage, no watermark passes their deadlines and the other
-trackers report nothing.  This one also looks at each machine by the wall
-clock.  If the watermark has not moved between two looks, nothing arrives any
-more, and the machine's run is ended as the beats received so far imply.
+trackers report nothing.  This one also looks at each group of machines by the
+wall clock.  If the watermark has not moved between two looks, nothing arrives
+any more, and the machines' runs are ended as the beats received so far imply.
 """
 
 import sys
 
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros
-from pulsewatch.streaming.trackers import EVENT_OUTPUT, EVENT_STATE, settle_runs, to_changes
+from pulsewatch.streaming.trackers import EVENT_OUTPUT, EVENT_STATE, machine_group, settle_group, to_changes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,39 +23,38 @@ NEVER = 1 << 62
 
 
 class SilenceTracker(StatefulProcessor):
-    """The event clock's rules for one machine, looked at every ``look_ms`` after its last beats."""
+    """The event clock's rules for a group of machines, looked at every ``look_ms`` after its last beats."""
 
     def __init__(self, timeout_us: int, look_ms: int):
         self.timeout_us, self.look_ms = timeout_us, look_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("run", f"{EVENT_STATE}, watermark bigint, next_look bigint")
+        self.state = handle.getValueState("group", f"{EVENT_STATE}, watermark bigint, next_look bigint")
 
-    def settle(self, key, beats, timer_values, until_us: int):
-        known = self.state.get() if self.state.exists() else None
-        pending, last_beat, healthy, closed = known[:4] if known else ([], None, False, True)
+    def settle(self, batches, timer_values, until_us: int):
+        runs = self.state.get()[0] if self.state.exists() else []
         watermark_us = max(timer_values.getCurrentWatermarkInMs(), 0) * 1000
-        changes, waiting, last_beat, healthy, closed = settle_runs(
-            list(pending), last_beat, healthy, closed, beats, max(watermark_us, until_us), self.timeout_us
-        )
-        if len(waiting) == 0 and closed:
-            self.state.clear()
-        else:
+        changes, runs, _ = settle_group(runs, batches, max(watermark_us, until_us), self.timeout_us)
+        if runs:
             look = timer_values.getCurrentProcessingTimeInMs() + self.look_ms
-            self.state.update((waiting.tolist(), last_beat, bool(healthy), bool(closed), watermark_us, look))
+            self.state.update((runs, watermark_us, look))
             self.handle.registerTimer(look)
+        else:
+            self.state.clear()
         if changes:
-            yield to_changes(key[0], changes).assign(by_clock=[time >= watermark_us for time, _ in changes])
+            yield to_changes(changes).assign(by_clock=[time >= watermark_us for _, time, _ in changes])
 
     def handleInputRows(self, key, rows, timerValues):
-        yield from self.settle(key, np.concatenate([pdf["t"].to_numpy(dtype=np.int64) for pdf in rows]), timerValues, 0)
+        yield from self.settle(rows, timerValues, 0)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         # Later beats have set a later look.
-        if self.state.exists() and self.state.get()[5] == expiredTimerInfo.getExpiryTimeInMs():
-            stands_still = self.state.get()[4] == max(timerValues.getCurrentWatermarkInMs(), 0) * 1000
-            yield from self.settle(key, [], timerValues, NEVER if stands_still else 0)
+        if self.state.exists():
+            _, watermark_us, look = self.state.get()
+            if look == expiredTimerInfo.getExpiryTimeInMs():
+                stands_still = watermark_us == max(timerValues.getCurrentWatermarkInMs(), 0) * 1000
+                yield from self.settle([], timerValues, NEVER if stands_still else 0)
 
     def close(self) -> None:
         pass
@@ -70,8 +68,8 @@ def track_with_silence(beats: DataFrame, timeout_seconds: float = 90, look_secon
     ones: a machine that had not really stopped is then announced again.
     Needs Spark's RocksDB state store.
     """
-    rows = beats.select("machine_name", micros("event_time").alias("t"))
-    return rows.groupBy("machine_name").transformWithStateInPandas(
+    rows = beats.select("machine_name", micros("event_time").alias("t"), machine_group())
+    return rows.groupBy("machine_group").transformWithStateInPandas(
         SilenceTracker(int(round(timeout_seconds * MICROS_PER_SECOND)), int(look_seconds * 1000)),
         f"{EVENT_OUTPUT}, by_clock boolean",
         "append",

@@ -17,11 +17,8 @@ def tracker_state(spark: SparkSession, checkpoint: str, batch_id: int | None = N
     if batch_id is not None:
         reader = reader.option("batchId", int(batch_id))
     state = reader.load(checkpoint)
-    return state.select(
-        F.col("key.machine_name").alias("machine_name"),
-        F.col("value.groupState.status").alias("status"),
-        F.timestamp_millis(F.col("value.timeoutTimestamp")).alias("timeout_at"),
-    )
+    machines = state.select(F.inline("value.groupState.machines"))
+    return machines.select("machine_name", "status", F.timestamp_millis("timeout_ms").alias("timeout_at"))
 
 
 def tracker_states(spark: SparkSession, checkpoint: str, batch_ids: Iterable[int]) -> DataFrame:

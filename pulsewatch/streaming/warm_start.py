@@ -8,8 +8,6 @@ stored heartbeats, and keeps its own checkpoint from then on.
 
 import sys
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from pulsewatch.functions.timeutil import MICROS_PER_SECOND, micros
 from pulsewatch.operators.runs import machine_runs
-from pulsewatch.streaming.trackers import EVENT_OUTPUT, EVENT_STATE, settle_runs, to_changes
+from pulsewatch.streaming.trackers import EVENT_OUTPUT, EVENT_STATE, machine_group, settle_group, to_changes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,48 +47,37 @@ def runs_in_progress(beats: DataFrame, start_micros: int, timeout_seconds: float
 
 
 class RunTracker(StatefulProcessor):
-    """The event clock's rules for one machine, with a timer at its next possible change."""
+    """The event clock's rules for a group of machines, with a timer at its next possible change."""
 
     def __init__(self, timeout_us: int):
         self.timeout_us = timeout_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("run", EVENT_STATE)
-
-    def advance(self, key, beats, timer_values):
-        known = self.state.get() if self.state.exists() else None
-        pending, last_beat, healthy, closed = known or ([], None, False, True)
-        watermark_us = max(timer_values.getCurrentWatermarkInMs(), 0) * 1000
-        changes, waiting, last_beat, healthy, closed = settle_runs(
-            list(pending), last_beat, healthy, closed, beats, watermark_us, self.timeout_us
-        )
-        if len(waiting) == 0 and closed:
-            self.state.clear()
-        else:
-            self.keep(waiting.tolist(), last_beat, healthy, closed, watermark_us)
-        if changes:
-            yield to_changes(key[0], changes)
+        self.state = handle.getValueState("group", EVENT_STATE)
 
-    def keep(self, pending, last_beat, healthy, closed, watermark_us) -> None:
-        self.state.update((pending, last_beat, bool(healthy), bool(closed)))
-        due = [min(pending)] if pending else []
-        if not closed:
-            due.append(last_beat + self.timeout_us)
+    def advance(self, runs, batches, watermark_us: int) -> list:
+        changes, runs, due = settle_group(runs, batches, watermark_us, self.timeout_us)
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        self.handle.registerTimer(max(min(due), watermark_us) // 1000 + 1)
+        if runs:
+            self.state.update((runs,))
+            self.handle.registerTimer(max(due, watermark_us) // 1000 + 1)
+        else:
+            self.state.clear()
+        return changes
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        row = initialState.iloc[0]
-        last = None if pd.isna(row["last_beat"]) else int(row["last_beat"])
-        self.keep([int(t) for t in row["pending"]], last, row["healthy"], row["closed"], 0)
+        self.advance([tuple(run.values()) for run in initialState["runs"].iloc[0]], [], 0)
 
     def handleInputRows(self, key, rows, timerValues):
-        yield from self.advance(key, np.concatenate([pdf["t"].to_numpy(dtype=np.int64) for pdf in rows]), timerValues)
+        runs = self.state.get()[0] if self.state.exists() else []
+        changes = self.advance(runs, rows, max(timerValues.getCurrentWatermarkInMs(), 0) * 1000)
+        if changes:
+            yield to_changes(changes)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield from self.advance(key, [], timerValues)
+        yield from self.handleInputRows(key, [], timerValues)
 
     def close(self) -> None:
         pass
@@ -101,11 +88,13 @@ def resume_by_event_time(beats: DataFrame, known: DataFrame, timeout_seconds: fl
 
     Needs Spark's RocksDB state store.
     """
-    rows = beats.select("machine_name", "event_time", micros("event_time").alias("t"))
-    return rows.groupBy("machine_name").transformWithStateInPandas(
+    rows = beats.select("machine_name", "event_time", micros("event_time").alias("t"), machine_group())
+    run = F.struct("machine_name", "pending", "last_beat", "healthy", "closed")
+    groups = known.groupBy(machine_group()).agg(F.collect_list(run).alias("runs"))
+    return rows.groupBy("machine_group").transformWithStateInPandas(
         RunTracker(int(round(timeout_seconds * MICROS_PER_SECOND))),
         EVENT_OUTPUT,
         "append",
         "EventTime",
-        initialState=known.groupBy("machine_name"),
+        initialState=groups.groupBy("machine_group"),
     )
