@@ -1,5 +1,6 @@
 """What keeps jobs over large logs within a task's memory and a cluster's time."""
 
+from pulsewatch.sources.archive import read_beat_log
 from pulsewatch.streaming.jobs import start_watermark_tracker
 from pulsewatch.streaming.state import tracker_state
 from pulsewatch.streaming.trackers import MACHINE_GROUPS
@@ -10,6 +11,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_small_logs_are_spread_without_a_sort(spark, tmp_path):
+    write_batches(spark, [[("a", 1), ("b", 2), ("a", 3)]], f"{tmp_path}/log")
+    log = read_beat_log(spark, f"{tmp_path}/log")
+    assert "Exchange" in plan_of(log) and "RoundRobinPartitioning" not in plan_of(log)
+    assert log.count() == 3
+
+
 def test_a_large_fleet_shares_calls_to_the_tracker(spark, tmp_path):
     fleet = MACHINE_GROUPS + 100
     write_batches(spark, [[(f"m{i}", 100) for i in range(fleet)]], f"{tmp_path}/in")
