@@ -1,6 +1,9 @@
 """What keeps jobs over large logs within a task's memory and a cluster's time."""
 
+from pulsewatch.operators.logs import resent_beats
+from pulsewatch.schemas import BEAT_LOG_SCHEMA
 from pulsewatch.sources.archive import read_beat_log
+from pulsewatch.sources.publish import beats_to_publish
 from pulsewatch.streaming.jobs import start_watermark_tracker
 from pulsewatch.streaming.state import tracker_state
 from pulsewatch.streaming.trackers import MACHINE_GROUPS
@@ -18,6 +21,12 @@ def test_small_logs_are_spread_without_a_sort(spark, tmp_path):
     assert log.count() == 3
 
 
+def test_repeats_are_found_without_a_sort(spark):
+    log = spark.createDataFrame([], BEAT_LOG_SCHEMA)
+    assert "SortAggregate" not in plan_of(resent_beats(log))
+    assert "SortAggregate" not in plan_of(beats_to_publish(log))
+
+
 def test_a_large_fleet_shares_calls_to_the_tracker(spark, tmp_path):
     fleet = MACHINE_GROUPS + 100
     write_batches(spark, [[(f"m{i}", 100) for i in range(fleet)]], f"{tmp_path}/in")
