@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.functions.payload import heartbeat_struct
+from pulsewatch.functions.payload import machine_name_once
 from pulsewatch.schemas import POSITION
 
 
@@ -24,9 +24,7 @@ def beat_counts(envelopes: DataFrame, delay_seconds: int = 30, window: str = "1
     window_start, window_end, beats (append mode).
     """
     unique = dedup_envelopes(envelopes, delay_seconds)
-    beats = unique.select(
-        "enqueued_time", heartbeat_struct("body").getField("machine_name").alias("machine_name")
-    ).where(F.col("machine_name").isNotNull())
+    beats = unique.select("enqueued_time", machine_name_once()).where(F.col("machine_name").isNotNull())
     counted = beats.groupBy(F.window("enqueued_time", window).alias("w"), "machine_name").agg(
         F.count("*").alias("beats")
     )

@@ -6,7 +6,7 @@ from pulsewatch.sources.archive import read_beat_log
 from pulsewatch.sources.publish import beats_to_publish
 from pulsewatch.streaming.jobs import start_watermark_tracker
 from pulsewatch.streaming.state import tracker_state
-from pulsewatch.streaming.trackers import MACHINE_GROUPS
+from pulsewatch.streaming.trackers import MACHINE_GROUPS, parse_envelopes
 from tests.test_streaming import write_batches
 
 
@@ -27,6 +27,11 @@ def test_repeats_are_found_without_a_sort(spark):
     assert "SortAggregate" not in plan_of(beats_to_publish(log))
 
 
+def test_a_filter_on_names_does_not_parse_bodies_again(spark):
+    beats = parse_envelopes(spark.createDataFrame([], BEAT_LOG_SCHEMA)).where("machine_name IS NOT NULL")
+    assert plan_of(beats).count("from_json") == 1
+
+
 def test_a_large_fleet_shares_calls_to_the_tracker(spark, tmp_path):
     fleet = MACHINE_GROUPS + 100
     write_batches(spark, [[(f"m{i}", 100) for i in range(fleet)]], f"{tmp_path}/in")
