@@ -22,7 +22,9 @@ from pulsewatch.session import fresh_folder
 # The tokenizer's id for the end of a text.
 END_ID = 2
 BLOCK_IDS = 1 << 20
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 600_000
+# Words that the tokenizer gets as one text.
+WORDS_TOGETHER = 50
 BLOCK_COLUMNS_ARROW = pa.schema(
     {
         "part": pa.int64(),
@@ -55,26 +57,53 @@ def word_tokenizer(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]
     content of the tokenizer's file.  The ids of up to ``MEMO_WORDS`` words
     are remembered, because most of a text's words have been seen before.
     """
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, memo = Tokenizer.from_str(definition), {}
+    encode, memo = word_encoder(definition), {}
 
     def ids_of(texts: list[bytes]) -> list[np.ndarray]:
         split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in memo})
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        extra = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, found)}
-        known = memo
-        if len(memo) + len(extra) <= MEMO_WORDS:
-            memo.update(extra)
-        elif extra:
-            known = extra | {w: memo[w] for words in split for w in words if w in memo}
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        new = list(set().union(*split).difference(memo))
+        memo.update(encode(new))
+        ids = [np.frombuffer(b"".join(map(memo.__getitem__, words)), "<u4") for words in split]
+        for w in new[: max(0, len(memo) - MEMO_WORDS)]:
+            del memo[w]
+        return ids
 
     return ids_of
 
 
+def word_encoder(definition: str) -> Callable[[list[bytes]], dict[bytes, bytes]]:
+    """A function from words to the ids of each on its own, as bytes.
+
+    A call to the tokenizer costs more than a word does, so words go in
+    together, kept apart by a special token, at which tokenizers cut a text
+    before anything else.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    added = tokenizer.get_added_tokens_decoder().items()
+    cuts = [(i, t.content) for i, t in added if t.special and not (t.normalized or t.single_word or t.lstrip or t.rstrip)]
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(words: list[bytes]) -> dict[bytes, bytes]:
+        size, found = WORDS_TOGETHER if cuts else 1, {}
+        cut_id, cut = cuts[0] if cuts else (None, "")
+        groups = [words[a : a + size] for a in range(0, len(words), size)]
+        for group, x in zip(groups, ids([cut.join(map(bytes.decode, g)) for g in groups])):
+            ends = (4 * np.flatnonzero(x == cut_id)).tolist() if cuts else []
+            if len(ends) == len(group) - 1:
+                data = x.tobytes()
+                found.update(zip(group, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(data)])]))
+            else:  # a word holds the special token itself
+                found.update(zip(group, [y.tobytes() for y in ids([w.decode() for w in group])]))
+        return found
+
+    return encode
+
+
 def tokenize(docs: DataFrame, definition: str, end_id: int, id_type: str = "<u4") -> DataFrame:
     """The ids of each whole text followed by ``end_id``: doc_id, ids (numbers of ``id_type`` as bytes)."""
 
