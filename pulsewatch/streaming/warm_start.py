@@ -68,7 +68,9 @@ class RunTracker(StatefulProcessor):
         return changes
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.advance([tuple(run.values()) for run in initialState["runs"].iloc[0]], [], 0)
+        # Where one machine has no last beat yet, pandas turns those of the others into floats, which the state drops.
+        runs = [run | {"last_beat": None if run["closed"] else int(run["last_beat"])} for run in initialState["runs"].iloc[0]]
+        self.advance([tuple(run.values()) for run in runs], [], 0)
 
     def handleInputRows(self, key, rows, timerValues):
         runs = self.state.get()[0] if self.state.exists() else []

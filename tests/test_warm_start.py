@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsewatch.operators.heartbeats import valid_beats
 from pulsewatch.operators.runs import status_changes
 from pulsewatch.sources.archive import read_beat_log
+from pulsewatch.streaming import trackers
 from pulsewatch.streaming.jobs import start_warm_tracker
 from tests.test_streaming import EPOCH, write_batches
 
@@ -43,3 +44,18 @@ def test_warm_tracker_goes_on_from_the_archive(spark, tmp_path):
     run()  # a restart without new files publishes nothing again
     assert spark.read.parquet(f"{root}/out").count() == len(once)
     assert sum(name.isdigit() for name in os.listdir(f"{root}/checkpoint/state/0")) == 3
+
+
+def test_warm_tracker_keeps_last_beats_beside_a_machine_without_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trackers, "MACHINE_GROUPS", 1)
+    root = str(tmp_path)
+    write_batches(spark, [[("old", 560), ("old", 565), ("new", 595), ("other", 600)]], f"{root}/archive")
+    write_batches(spark, [[("other", 700)], [("other", 701)]], f"{root}/in")
+    start_warm_tracker(
+        spark, read_beat_log(spark, f"{root}/archive"), f"{root}/in", f"{root}/out", f"{root}/checkpoint",
+        timeout_seconds=10, state_partitions=1,
+    ).awaitTermination()
+    out = spark.read.parquet(f"{root}/out").select("machine_name", "change_time", "status").collect()
+    at = lambda s: EPOCH + dt.timedelta(seconds=s)
+    want = [("new", 595, "Initializing"), ("new", 605, "Unhealthy"), ("old", 575, "Unhealthy"), ("other", 600, "Initializing"), ("other", 610, "Unhealthy")]
+    assert sorted(map(tuple, out)) == [(name, at(s), status) for name, s, status in want]
